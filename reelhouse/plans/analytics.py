@@ -481,13 +481,33 @@ def approx_rental_duration_quantiles(src: RentalSource, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_renters_by_month(src: RentalSource, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers renting per owning store and UTC month (HyperLogLog++)."""
-    return (
-        src.rental.select("inventory_id", "customer_id", dates.month_start("rental_date").alias("month"))
-        .join(src.inventory.select("inventory_id", "store_id"), "inventory_id", "inner")
-        .groupBy("store_id", "month")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("renters"))
+# Groups whose sketch estimate is below this are counted exactly: a single
+# hash collision in a small group is already a large relative error.
+EXACT_BELOW = 10_000
+
+
+def approx_distinct_renters_by_month(src: RentalSource, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct customers renting per owning store and UTC month.
+
+    Large groups use a HyperLogLog++ sketch (a fixed-size buffer per group,
+    merged map-side, so the shuffle carries sketches, not customers).  Groups
+    the sketch puts below ``exact_below`` are recounted exactly over their own
+    rows only, so the exact work is bounded by ``exact_below`` customers per
+    small group.
+    """
+    keys = ["store_id", "month"]
+    rented = src.rental.select("inventory_id", "customer_id", dates.month_start("rental_date").alias("month")).join(
+        src.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"
+    )
+    est = rented.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
+    small = est.where(F.col("est") < exact_below).select(*keys)
+    exact = (
+        rented.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct("customer_id").alias("exact"))
+    )
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("renters")
     )
 
 
