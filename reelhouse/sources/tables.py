@@ -12,9 +12,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import session as _session
+from reelhouse.operators.joins import BROADCAST_MAX_ROWS
 from reelhouse.schema import STORED_TABLES, table
 from reelhouse.sources import extracts
 
@@ -45,11 +47,25 @@ class RentalSource:
     def extract_lines(self) -> DataFrame:
         return self.spark.read.schema(EXTRACT_LINES).parquet(self.path("extract_lines"))
 
+    @cached_property
+    def extract_line_counts(self) -> dict[str, int]:
+        """Lines per extract file, counted once; the size bound of each lookup."""
+        rows = self.extract_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+        return {r.source_file: r.n for r in rows}
+
+    def bounded(self, name: str) -> bool:
+        """True when the lookup ``name`` has at most the broadcast row limit."""
+        return self.extract_line_counts.get(table(name).extract_file, 0) <= BROADCAST_MAX_ROWS
+
+    def small(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, derived from lookup ``name`` with no more rows than it, as a broadcast side when bounded."""
+        return F.broadcast(df) if self.bounded(name) else df
+
     def lookup(self, name: str) -> DataFrame:
         """Lines of an extract table that load cleanly."""
         if name == "staff":
             return self.staff
-        return extracts.load_table(self.extract_lines, name)
+        return self.small(name, extracts.load_table(self.extract_lines, name))
 
     def lenient(self, name: str) -> DataFrame:
         """Every line of an extract table, with NULL where a value does not convert."""
@@ -72,11 +88,11 @@ class RentalSource:
     payment = property(lambda self: self.stored("payment"))
     rental_updates = property(lambda self: self.stored("rental_updates"))
 
-    # Lookups parsed from the extract lines.
-    country = property(lambda self: extracts.load_table(self.extract_lines, "country"))
-    city = property(lambda self: extracts.load_table(self.extract_lines, "city"))
-    language = property(lambda self: extracts.load_table(self.extract_lines, "language"))
-    category = property(lambda self: extracts.load_table(self.extract_lines, "category"))
-    store = property(lambda self: extracts.load_table(self.extract_lines, "store"))
+    # Lookups parsed from the extract lines; broadcast sides when their size is bounded.
+    country = property(lambda self: self.lookup("country"))
+    city = property(lambda self: self.lookup("city"))
+    language = property(lambda self: self.lookup("language"))
+    category = property(lambda self: self.lookup("category"))
+    store = property(lambda self: self.lookup("store"))
     # Staff is read losslessly, one row per line, as the staff dimension needs.
-    staff = property(lambda self: extracts.parse_staff_extract(self.extract_lines))
+    staff = property(lambda self: self.small("staff", extracts.parse_staff_extract(self.extract_lines)))
