@@ -52,9 +52,14 @@ def _union(frames: list[DataFrame], schema: str, spark) -> DataFrame:
 
 
 def check_unique(src: RentalSource) -> DataFrame:
-    """Key values held by two or more rows, over all primary keys and unique rules."""
+    """Key values held by two or more rows, over all primary keys and unique rules.
+
+    Every key of every table is turned into (table, constraint, key text) and
+    all of them are counted in one aggregate, so the whole check is one
+    shuffle; the partial aggregate collapses repeats before it.
+    """
     tables = checked_tables(src)
-    found = []
+    keyed = []
     for name, df in tables.items():
         spec = table(name)
         for key in (spec.primary_key, *spec.unique):
@@ -62,39 +67,53 @@ def check_unique(src: RentalSource) -> DataFrame:
             not_null = F.lit(True)
             for c in cols:
                 not_null = not_null & F.col(c).isNotNull()
-            dup = df.where(not_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            found.append(
-                dup.select(
+            keyed.append(
+                df.where(not_null).select(
                     F.lit(name).alias("table_name"),
                     F.lit(",".join(cols)).alias("constraint_name"),
-                    F.concat_ws(",", *[key_text(dup, c) for c in cols]).alias("key"),
-                    F.col("n").cast("bigint").alias("n"),
+                    F.concat_ws(",", *[key_text(df, c) for c in cols]).alias("key"),
                 )
             )
-    return _union(found, VIOLATION, src.spark)
+    return (
+        _union(keyed, "table_name string, constraint_name string, key string", src.spark)
+        .groupBy("table_name", "constraint_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )
 
 
 def check_foreign_keys(src: RentalSource) -> DataFrame:
-    """Child key values with no parent row, over every declared reference; NULL passes."""
+    """Child key values with no parent row, over every declared reference; NULL passes.
+
+    All references are checked at once: child keys, tagged with their
+    reference, are counted per value, and one anti join against all parent
+    keys (tagged with their table) finds the orphans.
+    """
     tables = checked_tables(src)
-    found = []
+    children = []
+    parents = {}
     for child, fk in references():
-        counts = (
-            tables[child].where(F.col(fk.column).isNotNull())
-            .groupBy(F.col(fk.column).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        parents = tables[fk.parent].select(F.col(fk.parent_column).alias("_k")).where(F.col("_k").isNotNull())
-        orphans = counts.join(parents.distinct(), "_k", "left_anti")
-        found.append(
-            orphans.select(
+        children.append(
+            tables[child].where(F.col(fk.column).isNotNull()).select(
                 F.lit(child).alias("table_name"),
                 F.lit(f"{fk.column}->{fk.parent}").alias("constraint_name"),
-                F.col("_k").cast("string").alias("key"),
-                F.col("n").cast("bigint").alias("n"),
+                F.lit(fk.parent).alias("_parent"),
+                F.col(fk.column).cast("bigint").alias("_k"),
             )
         )
-    return _union(found, VIOLATION, src.spark)
+        parents.setdefault(
+            (fk.parent, fk.parent_column),
+            tables[fk.parent].select(F.lit(fk.parent).alias("_parent"), F.col(fk.parent_column).cast("bigint").alias("_k")),
+        )
+    counted = (
+        _union(children, "table_name string, constraint_name string, _parent string, _k bigint", src.spark)
+        .groupBy("table_name", "constraint_name", "_parent", "_k")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = _union(list(parents.values()), "_parent string, _k bigint", src.spark).where(F.col("_k").isNotNull())
+    return counted.join(known, ["_parent", "_k"], "left_anti").select(
+        "table_name", "constraint_name", F.col("_k").cast("string").alias("key"), F.col("n").cast("bigint").alias("n")
+    )
 
 
 def _domain_rules(name: str) -> list[tuple[str, str, F.Column]]:

@@ -94,33 +94,80 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
+# SQL text of the pieces of the parse.  Characters are written with chr() so
+# that no string-literal escaping setting can change their meaning.
+_SQL_BACKSLASH = "chr(92)"
+_SQL_NULL_MARK = "concat(chr(92), 'N')"
+_SQL_PATTERNS = {
+    "integer": "'^[+-]?[0-9]+$'",
+    "timestamp": "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?([+-][0-9]{2}(:?[0-9]{2})?)?$'",
+    "date": "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'",
+    "decimal": "'^[+-]?[0-9]+([.][0-9]+)?$'",
+    "hex": "'^([0-9a-fA-F]{2})*$'",
+}
+
+
+def _sql_text(i: int) -> str:
+    """Decoded text of field ``i`` of ``_raw``: NULL for the NULL mark or a missing field."""
+    raw = f"get(_raw, {i})"
+    dec = raw
+    dec = f"replace({dec}, concat(chr(92), chr(92)), chr(0))"
+    for letter, code in (("t", 9), ("n", 10), ("r", 13)):
+        dec = f"replace({dec}, concat(chr(92), '{letter}'), chr({code}))"
+    dec = f"replace({dec}, chr(0), chr(92))"
+    return f"CASE WHEN {raw} = {_SQL_NULL_MARK} THEN NULL ELSE {dec} END"
+
+
+def _sql_typed(text: str, dtype: T.DataType) -> str | None:
+    """SQL converting decoded text to ``dtype``; None for types converted with Column functions."""
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        return f"CASE WHEN {text} RLIKE {_SQL_PATTERNS['integer']} THEN try_cast({text} AS {dtype.simpleString()}) END"
+    if isinstance(dtype, T.TimestampType):
+        return f"CASE WHEN {text} RLIKE {_SQL_PATTERNS['timestamp']} THEN try_cast({text} AS TIMESTAMP) END"
+    if isinstance(dtype, T.DateType):
+        return f"CASE WHEN {text} RLIKE {_SQL_PATTERNS['date']} THEN try_cast({text} AS DATE) END"
+    if isinstance(dtype, T.DecimalType):
+        return f"CASE WHEN {text} RLIKE {_SQL_PATTERNS['decimal']} THEN try_cast({text} AS {dtype.simpleString()}) END"
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE {text} WHEN 't' THEN true WHEN 'f' THEN false END"
+    if isinstance(dtype, T.BinaryType):
+        return (
+            f"CASE WHEN startswith({text}, concat(chr(92), 'x')) AND substr({text}, 3) RLIKE {_SQL_PATTERNS['hex']} "
+            f"THEN unhex(substr({text}, 3)) END"
+        )
+    if isinstance(dtype, T.StringType):
+        return text
+    return None
+
+
 def parse_lines(lines: DataFrame, spec: Table, line_col: str = "line") -> DataFrame:
     """Typed columns of ``spec`` plus ``_fields`` (field count) and ``_ok`` (line loads).
 
     ``_ok`` is false when the field count is wrong, a value fails its type, or a
-    required column is NULL.  Other columns of ``lines`` are kept.
+    required column is NULL.  Other columns of ``lines`` are kept.  The parse
+    is written as SQL expressions, so building it costs a few calls however
+    many columns the table has.
     """
     n = len(spec.columns)
-    split = lines.withColumn("_raw", F.split(F.col(line_col), "\t", -1))
-    texts = split.select(
-        "*",
-        *[field_text(F.get(F.col("_raw"), i)).alias(f"_t{i}") for i in range(n)],
-    )
+    keep = [c for c in lines.columns if c not in spec.column_names]
+    split = lines.select(*keep, F.split(F.col(line_col), "\t", -1).alias("_raw"))
+    texts = split.selectExpr(*[f"`{c}`" for c in keep], "_raw", *[f"{_sql_text(i)} AS _t{i}" for i in range(n)])
     typed = []
-    checks = [F.size("_raw") == n]
+    checks = [f"size(_raw) = {n}"]
     for i, c in enumerate(spec.columns):
-        text = F.col(f"_t{i}")
-        value = typed_value(text, c.dtype)
+        text = f"_t{i}"
+        sql = _sql_typed(text, c.dtype)
+        value = F.expr(sql) if sql is not None else typed_value(F.col(text), c.dtype)
         typed.append(value.alias(c.name))
-        checks.append(text.isNull() | value.isNotNull())
+        checks.append(f"({text} IS NULL OR `{c.name}` IS NOT NULL)")
         if not c.nullable:
-            checks.append(text.isNotNull())
-    ok = checks[0]
-    for chk in checks[1:]:
-        ok = ok & chk
-    keep = [c for c in lines.columns if c not in spec.column_names]
-    return texts.select(
-        *keep, *typed, F.size("_raw").alias("_fields"), F.coalesce(ok, F.lit(False)).alias("_ok")
+            checks.append(f"{text} IS NOT NULL")
+    with_values = texts.select("*", *typed)
+    return with_values.select(
+        *[f"`{c}`" for c in keep],
+        *[f"`{c}`" for c in spec.column_names],
+        F.size("_raw").alias("_fields"),
+        F.expr(f"coalesce({' AND '.join(checks)}, false)").alias("_ok"),
     )
 
 

@@ -35,6 +35,7 @@ class RentalSource:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = _session.prepare(spark)
         self.root = root.rstrip("/")
+        self._parsed: dict[tuple[str, bool], DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -61,15 +62,20 @@ class RentalSource:
         """``df``, derived from lookup ``name`` with no more rows than it, as a broadcast side when bounded."""
         return F.broadcast(df) if self.bounded(name) else df
 
+    def _parse(self, name: str, strict: bool) -> DataFrame:
+        key = (name, strict)
+        if key not in self._parsed:
+            read = extracts.load_table if strict else extracts.read_table_lenient
+            self._parsed[key] = read(self.extract_lines, name)
+        return self._parsed[key]
+
     def lookup(self, name: str) -> DataFrame:
-        """Lines of an extract table that load cleanly."""
-        if name == "staff":
-            return self.staff
-        return self.small(name, extracts.load_table(self.extract_lines, name))
+        """Lines of an extract table that load cleanly (staff: every line, decoded)."""
+        return self.small(name, self._parse(name, strict=name != "staff"))
 
     def lenient(self, name: str) -> DataFrame:
         """Every line of an extract table, with NULL where a value does not convert."""
-        return extracts.read_table_lenient(self.extract_lines, name)
+        return self._parse(name, strict=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in STORED_TABLES:
@@ -95,4 +101,4 @@ class RentalSource:
     category = property(lambda self: self.lookup("category"))
     store = property(lambda self: self.lookup("store"))
     # Staff is read losslessly, one row per line, as the staff dimension needs.
-    staff = property(lambda self: self.small("staff", extracts.parse_staff_extract(self.extract_lines)))
+    staff = property(lambda self: self.lookup("staff"))
