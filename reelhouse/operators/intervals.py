@@ -6,6 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sliced(df: DataFrame, key: str, start: str, end: str, origin_us: int, slice_us: int) -> DataFrame:
+    """Cut each interval at fixed slice boundaries: rows (key, _slice, _s, _e) in microseconds.
+
+    The union length is additive over disjoint slices, so computing it per
+    (key, slice) and summing is exact, and a key with very many intervals is
+    spread over many slices instead of one window partition.
+    """
+    s = F.unix_micros(F.col(start))
+    e = F.unix_micros(F.col(end))
+    iv = df.select(F.col(key), s.alias("_s"), e.alias("_e")).where(F.col("_e") > F.col("_s"))
+    first = F.floor((F.col("_s") - F.lit(origin_us)) / F.lit(slice_us)).cast("long")
+    last = F.floor((F.col("_e") - F.lit(1) - F.lit(origin_us)) / F.lit(slice_us)).cast("long")
+    pieces = iv.select(key, "_s", "_e", F.explode(F.sequence(first, last)).alias("_slice"))
+    lo = F.lit(origin_us) + F.col("_slice") * F.lit(slice_us)
+    return pieces.select(
+        key, "_slice", F.greatest("_s", lo).alias("_s"), F.least("_e", lo + F.lit(slice_us)).alias("_e")
+    )
+
+
+def union_length_sliced(df: DataFrame, key: str, start: str, end: str, origin_us: int, slice_us: int) -> DataFrame:
+    """Per ``key``, the length in microseconds of the union of [start, end), computed per time slice."""
+    pieces = sliced(df, key, start, end, origin_us, slice_us)
+    w = Window.partitionBy(key, "_slice").orderBy("_s", "_e")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    marked = pieces.withColumn("_reach", F.max("_e").over(before)).withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("_s") > F.col("_reach")), 1).otherwise(0)
+    )
+    islands = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = islands.groupBy(key, "_slice", "_island").agg((F.max("_e") - F.min("_s")).alias("_len"))
+    return spans.groupBy(key).agg(F.sum("_len").alias("micros"))
+
+
 def union_length_micros(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Per ``key``, the total length in microseconds of the union of [start, end).
 

@@ -22,7 +22,7 @@ from reelhouse.functions import dates
 from reelhouse.functions.money import LATE_FEE_PER_DAY, overdue_micros, whole_days
 from reelhouse.functions.text import STOP_WORDS, TOKEN_PATTERN, full_name, tokens
 from reelhouse.operators.dedupe import distinct_payments
-from reelhouse.operators.intervals import union_length_micros
+from reelhouse.operators.intervals import union_length_sliced
 from reelhouse.operators.stock import open_rentals, with_in_stock
 from reelhouse.plans import reports, routines
 from reelhouse.plans.warehouse import CALENDAR_END, CALENDAR_START, dates_between
@@ -31,6 +31,8 @@ from reelhouse.sources.tables import RentalSource
 # The span of rental activity the utilisation report measures, half-open.
 ACTIVITY_START = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 ACTIVITY_END = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+# Slice width for interval unions: a week keeps most rentals in one or two pieces.
+SLICE_DAYS = 7
 
 
 def _dec(c: F.Column, p: int = 15) -> F.Column:
@@ -93,7 +95,12 @@ def staff_monthly_activity(src: RentalSource) -> DataFrame:
 def copy_utilization(
     src: RentalSource, start: dt.datetime = ACTIVITY_START, end: dt.datetime = ACTIVITY_END
 ) -> DataFrame:
-    """Per copy, the share of the span during which at least one rental had it out."""
+    """Per copy, the share of the span during which at least one rental had it out.
+
+    Rental intervals are clipped to the span and cut into week slices; the
+    union is measured per copy and week and summed, so one heavily rented
+    copy is spread over many tasks.
+    """
     lo, hi = dates.ts_literal(start), dates.ts_literal(end)
     span_days = (end - start).total_seconds() / 86400.0
     r = src.rental.select(
@@ -101,7 +108,8 @@ def copy_utilization(
         F.greatest(F.col("rental_date"), lo).alias("s"),
         F.least(F.coalesce(F.col("return_date"), hi), hi).alias("e"),
     )
-    out = union_length_micros(r, "inventory_id", "s", "e")
+    origin = int(start.timestamp() * 1_000_000)
+    out = union_length_sliced(r, "inventory_id", "s", "e", origin, SLICE_DAYS * dates.MICROS_PER_DAY)
     counts = src.rental.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
     days = F.coalesce(F.col("micros"), F.lit(0)) / F.lit(float(dates.MICROS_PER_DAY))
     return (
