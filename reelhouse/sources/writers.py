@@ -138,6 +138,12 @@ def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
     return extracts.parse_lines(lines, spec).select(*spec.column_names)
 
 
+def scan_tsv(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Headerless tab-separated extract of table ``name``, columns named by position, optionally a subset."""
+    df = read_extract(spark, name, path)
+    return df.select(*columns) if columns else df
+
+
 # ------------------------------------------------------------------ months
 
 
