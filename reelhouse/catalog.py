@@ -383,3 +383,11 @@ def assign_rental_ids(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     ]
     cols = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
     return maintenance.assign_surrogate_keys(new_rows, existing, "rental_id", order).select(*cols)
+
+
+def store_daily_cash_up(spark, source_dir):
+    return analytics.store_daily_cash_up(_src(spark, source_dir))
+
+
+def customer_churn_risk(spark, source_dir):
+    return analytics.customer_churn_risk(_src(spark, source_dir))

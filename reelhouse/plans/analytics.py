@@ -527,3 +527,78 @@ def copies_out_twice(src: RentalSource) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("open_rentals"), F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
         .where(F.col("open_rentals") >= 2)
     )
+
+
+def store_daily_cash_up(src: RentalSource) -> DataFrame:
+    """Per store and UTC day: money taken at the store's tills against money for its own copies.
+
+    ``taken`` counts distinct payments by staff of the store (the staff
+    member's store_id); ``earned`` counts payments whose rental's copy the
+    store owns.  The two differ when customers pay at another store; the
+    difference is what the stores owe each other that day.
+    """
+    pays = distinct_payments(src.payment).select(
+        "payment_id", "staff_id", "rental_id", "amount", F.to_date("payment_date").alias("day")
+    )
+    staff_store = src.staff.select("staff_id", F.col("store_id").alias("till_store"))
+    taken = (
+        pays.join(staff_store, "staff_id", "inner")
+        .groupBy(F.col("till_store").alias("store_id"), "day")
+        .agg(F.count(F.lit(1)).alias("taken_payments"), F.sum("amount").alias("taken"))
+    )
+    owner = src.rental.select("rental_id", "inventory_id").join(
+        src.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"
+    )
+    earned = (
+        pays.groupBy("rental_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
+        .join(owner.select("rental_id", "store_id"), "rental_id", "inner")
+        .groupBy("store_id", "day")
+        .agg(F.sum("n").alias("earned_payments"), F.sum("amt").alias("earned"))
+    )
+    return taken.join(earned, ["store_id", "day"], "full").select(
+        "store_id", "day",
+        F.coalesce("taken_payments", F.lit(0)).cast("bigint").alias("taken_payments"),
+        _dec(F.col("taken")).alias("taken"),
+        F.coalesce("earned_payments", F.lit(0)).cast("bigint").alias("earned_payments"),
+        _dec(F.col("earned")).alias("earned"),
+        (_dec(F.col("taken")) - _dec(F.col("earned"))).cast("decimal(15,2)").alias("difference"),
+    )
+
+
+def customer_churn_risk(
+    src: RentalSource, first_month: dt.date = dt.date(2022, 1, 1), months: int = 7, ratio: float = 0.5
+) -> DataFrame:
+    """Customers whose rentals in a month fell below ``ratio`` times their trailing three-month mean.
+
+    Every renter gets every month of the span (months without rentals count
+    0); months with fewer than three earlier months in the span are not
+    judged.  The trailing mean is a window over each customer's monthly
+    counts, at most ``months`` rows per customer, so no customer's raw
+    rentals are ever gathered in one place.
+    """
+    from reelhouse.functions.dates import add_months
+
+    first = F.lit(first_month)
+    last = F.lit(add_months(first_month, months - 1))
+    end = dates.ts_literal(dt.datetime.combine(add_months(first_month, months), dt.time()))
+    start = dates.ts_literal(dt.datetime.combine(first_month, dt.time()))
+    counts = (
+        src.rental.where((F.col("rental_date") >= start) & (F.col("rental_date") < end))
+        .groupBy("customer_id", dates.month_start("rental_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rentals"))
+    )
+    grid = src.renter.select(
+        "customer_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    w = Window.partitionBy("customer_id").orderBy("month")
+    monthly = grid.join(counts, ["customer_id", "month"], "left").select(
+        "customer_id", "month", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals")
+    )
+    trailing = monthly.select(
+        "*",
+        F.avg("rentals").over(w.rowsBetween(-3, -1)).alias("trailing_avg"),
+        F.count(F.lit(1)).over(w.rowsBetween(-3, -1)).alias("_prior"),
+    )
+    return trailing.where(
+        (F.col("_prior") == 3) & (F.col("trailing_avg") > 0) & (F.col("rentals") < F.lit(ratio) * F.col("trailing_avg"))
+    ).select("customer_id", "month", "rentals", F.col("trailing_avg").cast("double").alias("trailing_avg"))

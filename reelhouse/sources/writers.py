@@ -183,13 +183,27 @@ def write_monthly_partitions(
     writer.parquet(rejected_path)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder read with ``schema``; empty when the folder was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:  # a folder no batch wrote: Spark reports the path as missing
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def partition_counts(spark: SparkSession, path: str, rejected_path: str, amount: str = "amount") -> DataFrame:
     """Rows and amount per written month, plus ``rejected`` when any row was rejected."""
-    schema_cols = ["partition", "payments", "amount"]
-    months = spark.read.parquet(path).groupBy("partition").agg(
+    payment = table("payment").struct
+    with_month = T.StructType(payment.fields + [T.StructField("partition", T.StringType())])
+    months = _read_or_empty(spark, path, with_month).groupBy("partition").agg(
         F.count(F.lit(1)).alias("payments"), F.sum(amount).cast("decimal(15,2)").alias("amount")
     )
-    rej = spark.read.parquet(rejected_path).agg(
-        F.count(F.lit(1)).alias("payments"), F.sum(amount).cast("decimal(15,2)").alias("amount")
-    ).where(F.col("payments") > 0).select(F.lit("rejected").alias("partition"), "payments", "amount")
-    return months.select(*schema_cols).unionByName(rej)
+    rej = (
+        _read_or_empty(spark, rejected_path, payment)
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum(amount).cast("decimal(15,2)").alias("amount"))
+        .where(F.col("payments") > 0)
+        .select(F.lit("rejected").alias("partition"), "payments", "amount")
+    )
+    return months.select("partition", "payments", "amount").unionByName(rej)
