@@ -7,6 +7,7 @@ writing, or the written table itself.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,33 @@ from reelhouse.sources import extracts, writers
 from reelhouse.sources.tables import RentalSource
 
 
+# Outputs written at the same time; each is its own Spark job sharing the cluster.
+CONCURRENT_WRITES = 4
+
+
+def in_parallel(jobs: dict[str, callable], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
+    """Run independent Spark jobs from a few driver threads and return their results by name."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_warehouse(src: RentalSource, target: str, fmt: str = "parquet") -> DataFrame:
-    """Write the seven star-schema outputs under ``target`` and report rows and paths."""
+    """Write the seven star-schema outputs under ``target`` and report rows and paths.
+
+    The outputs do not depend on each other, so they are written as concurrent
+    jobs; each row count is read back from what was written.
+    """
     target = target.rstrip("/")
-    rows = []
-    for name, df in star_schema(src).items():
+    outputs = star_schema(src)
+
+    def write_and_count(name: str, df: DataFrame) -> int:
         path = f"{target}/{name}"
         writers.write_output(df, path, fmt)
-        back = writers.read_output(src.spark, path, fmt)
-        rows.append((name, back.count(), path))
-    return writers.manifest(src.spark, rows)
+        return writers.read_output(src.spark, path, fmt).count()
+
+    counts = in_parallel({n: (lambda n=n, d=d: write_and_count(n, d)) for n, d in outputs.items()})
+    return writers.manifest(src.spark, [(n, counts[n], f"{target}/{n}") for n in outputs])
 
 
 def list_base_tables(src: RentalSource) -> list[str]:
@@ -39,17 +57,31 @@ def list_base_tables(src: RentalSource) -> list[str]:
 
 
 def export_extracts(src: RentalSource, target: str) -> DataFrame:
-    """Write every base table as a headerless tab-separated extract folder; payments once each."""
+    """Write every base table as a headerless tab-separated extract folder; payments once each.
+
+    Every table becomes lines of one text column, so all of them are written
+    by one job into ``target/table_name=<table>`` folders, and one aggregate
+    over what was written counts the lines per table.
+    """
     target = target.rstrip("/")
-    rows = []
-    for name in list_base_tables(src):
+    names = list_base_tables(src)
+    parts = []
+    for name in names:
         df = src.lookup(name) if table(name).extract_file else src.stored(name)
         if name == "payment":
             df = distinct_payments(df)
-        path = f"{target}/{name}"
-        writers.write_extract(df, name, path)
-        rows.append((name, src.spark.read.text(path).count(), path))
-    return writers.manifest(src.spark, rows, "table_name string, rows bigint, path string")
+        parts.append(df.select(F.lit(name).alias("table_name"), writers.extract_line(df, table(name)).alias("value")))
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    lines.write.mode("overwrite").partitionBy("table_name").text(target)
+    written = src.spark.read.text(target).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    listed = src.spark.createDataFrame([(n,) for n in names], "table_name string")
+    return listed.join(written, "table_name", "left").select(
+        "table_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.concat(F.lit(f"{target}/table_name="), "table_name").alias("path"),
+    )
 
 
 def load_extracts(src: RentalSource, target: str) -> DataFrame:
@@ -60,12 +92,16 @@ def load_extracts(src: RentalSource, target: str) -> DataFrame:
     """
     target = target.rstrip("/")
     lines = src.extract_lines
-    for name in EXTRACT_TABLES:
+
+    def write_table(name: str) -> None:
         spec = table(name)
         parsed = extracts.parse_lines(extracts.lines_of(lines, spec.extract_file), spec)
         parsed.where("_ok").select(*spec.column_names).write.mode("overwrite").parquet(f"{target}/{name}")
+
     verdicts, rejected = extracts.split_loaded_and_rejected(lines)
-    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    jobs = {name: (lambda name=name: write_table(name)) for name in EXTRACT_TABLES}
+    jobs["quarantine"] = lambda: rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    in_parallel(jobs)
     return verdicts.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_ok").alias("loaded"),
