@@ -23,7 +23,7 @@ from reelhouse.sources.tables import RentalSource
 
 
 # Outputs written at the same time; each is its own Spark job sharing the cluster.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def in_parallel(jobs: dict[str, callable], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
@@ -59,28 +59,23 @@ def list_base_tables(src: RentalSource) -> list[str]:
 def export_extracts(src: RentalSource, target: str) -> DataFrame:
     """Write every base table as a headerless tab-separated extract folder; payments once each.
 
-    Every table becomes lines of one text column, so all of them are written
-    by one job into ``target/table_name=<table>`` folders, and one aggregate
-    over what was written counts the lines per table.
+    The tables are independent, so their writes run as concurrent jobs; each
+    reported line count is read back from the folder written.
     """
     target = target.rstrip("/")
     names = list_base_tables(src)
-    parts = []
-    for name in names:
+
+    def export(name: str) -> int:
         df = src.lookup(name) if table(name).extract_file else src.stored(name)
         if name == "payment":
             df = distinct_payments(df)
-        parts.append(df.select(F.lit(name).alias("table_name"), writers.extract_line(df, table(name)).alias("value")))
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    lines.write.mode("overwrite").partitionBy("table_name").text(target)
-    written = src.spark.read.text(target).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
-    listed = src.spark.createDataFrame([(n,) for n in names], "table_name string")
-    return listed.join(written, "table_name", "left").select(
-        "table_name",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.concat(F.lit(f"{target}/table_name="), "table_name").alias("path"),
+        path = f"{target}/{name}"
+        writers.write_extract(df, name, path)
+        return src.spark.read.text(path).count()
+
+    counts = in_parallel({n: (lambda n=n: export(n)) for n in names})
+    return writers.manifest(
+        src.spark, [(n, counts[n], f"{target}/{n}") for n in names], "table_name string, rows bigint, path string"
     )
 
 
