@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
 from reelhouse.operators.latest import latest_per_key
+from reelhouse.operators.ranking import with_positions
 from reelhouse.schema import TABLES, table
 
 # How a child column follows its parent key: "cascade" carries a key change
@@ -53,29 +54,14 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Give new rows dense ids ``M+1, M+2, ...`` in ``order_by`` order, M the current maximum.
 
-    No global window: rows are range-partitioned on the order, each range is
-    numbered by a window inside it, and a per-range offset (one row per range,
-    so its size is bounded by the partition count) is added.  The ranged frame
-    is checkpointed so that every step sees the same ranges.
+    The positions come from :func:`with_positions`, which numbers range
+    partitions locally and offsets them, so no global window is used.
     """
-    spark = new_rows.sparkSession
     current = existing.agg(F.max(key)).first()[0]
     base = int(current) if current is not None else 0
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = new_rows.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)))
     cols = [c for c in new_rows.columns if c != key]
-    return numbered.join(F.broadcast(offsets), "_range", "inner").select(
-        (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint").alias(key), *cols
-    )
+    positioned = with_positions(new_rows.select(*cols), order_by, partitions)
+    return positioned.select((F.lit(base) + F.col("_pos")).cast("bigint").alias(key), *cols)
 
 
 def upsert_latest(
@@ -115,37 +101,46 @@ def cascade_keys(
     spec = table(parent)
     (pk,) = spec.primary_key
     km = key_map.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
-    out = dict(tables)
+    children = [
+        (name, fk)
+        for name in tables
+        if name in TABLES
+        for fk in TABLES[name].foreign_keys
+        if fk.parent == parent and fk.parent_column == pk
+    ]
     blocked_updates = []
     blocked_deletes = []
+    for child_name, fk in children:
+        refs = (
+            tables[child_name].where(F.col(fk.column).isNotNull())
+            .groupBy(F.col(fk.column).alias("key"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        tag = [F.lit(child_name).alias("table_name"), F.lit(fk.column).alias("column_name")]
+        if (child_name, fk.column) in RESTRICTED:
+            blocked_updates.append(
+                refs.join(km.select(F.col("_old").alias("key")), "key", "inner").select("key", *tag, "n")
+            )
+        if deletes is not None:
+            blocked_deletes.append(
+                refs.join(deletes.select(F.col(deletes.columns[0]).alias("key")), "key", "inner").select("key", *tag, "n")
+            )
+    # A change refused by any restricting child is applied nowhere.
+    applied = km
+    for b in blocked_updates:
+        applied = applied.join(b.select(F.col("key").alias("_old")), "_old", "left_anti")
 
     def rekey(df: DataFrame, column: str) -> DataFrame:
-        j = df.join(km, F.col(column) == F.col("_old"), "left")
+        j = df.join(applied, F.col(column) == F.col("_old"), "left")
         return j.select(
             *[(F.coalesce(F.col("_new"), F.col(c)) if c == column else F.col(c)).alias(c) for c in df.columns]
         )
 
+    out = dict(tables)
     out[parent] = rekey(tables[parent], pk)
-    for child_name, child in tables.items():
-        for fk in TABLES[child_name].foreign_keys if child_name in TABLES else ():
-            if fk.parent != parent or fk.parent_column != pk:
-                continue
-            refs = child.where(F.col(fk.column).isNotNull()).groupBy(F.col(fk.column).alias("key")).agg(
-                F.count(F.lit(1)).alias("n")
-            )
-            tag = [F.lit(child_name).alias("table_name"), F.lit(fk.column).alias("column_name")]
-            if (child_name, fk.column) in RESTRICTED:
-                blocked_updates.append(
-                    refs.join(km.withColumnRenamed("_old", "key"), "key", "inner").select("key", *tag, "n")
-                )
-            else:
-                out[child_name] = rekey(out[child_name], fk.column)
-            if deletes is not None:
-                blocked_deletes.append(
-                    refs.join(deletes.select(F.col(deletes.columns[0]).alias("key")), "key", "inner").select(
-                        "key", *tag, "n"
-                    )
-                )
+    for child_name, fk in children:
+        if (child_name, fk.column) not in RESTRICTED:
+            out[child_name] = rekey(out[child_name], fk.column)
     schema = "key bigint, table_name string, column_name string, n bigint"
     spark = key_map.sparkSession
 

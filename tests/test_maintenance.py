@@ -75,6 +75,10 @@ def test_cascade_moves_children_and_refuses_referenced_deletes(spark):
     assert sorted((r.key, r.table_name) for r in refused_deletes.collect()) == [(1, "film_actor"), (1, "inventory")]
     renter = spark.createDataFrame([(1, 1, "A", "B", None, 1, True, dt.date(2022, 1, 1), ts, 1)], table("renter").struct)
     pay = spark.createDataFrame([(1, 1, 1, 1, Decimal("1.00"), ts)], table("payment").struct)
-    _, blocked, _ = maintenance.cascade_keys({"renter": renter, "payment": pay}, "renter",
-                                             spark.createDataFrame([(1, 2)], "old bigint, new bigint"))
+    renter2 = spark.createDataFrame([(3, 1, "C", "D", None, 1, True, dt.date(2022, 1, 1), ts, 1)], table("renter").struct)
+    moved, blocked, _ = maintenance.cascade_keys({"renter": renter.unionByName(renter2), "payment": pay}, "renter",
+                                                 spark.createDataFrame([(1, 2), (3, 4)], "old bigint, new bigint"))
     assert [(r.table_name, r.column_name) for r in blocked.collect()] == [("payment", "customer_id")]
+    # The refused change (1 -> 2) is applied nowhere; the free one (3 -> 4) is.
+    assert sorted(r.customer_id for r in moved["renter"].collect()) == [1, 4]
+    assert [r.customer_id for r in moved["payment"].collect()] == [1]
