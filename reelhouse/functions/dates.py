@@ -20,6 +20,11 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(col(ts)), "MM")
 
 
+def month_end(ts: Column | str) -> Column:
+    """Last day of the UTC calendar month of a timestamp or date; NULL stays NULL."""
+    return F.last_day(F.to_date(col(ts)))
+
+
 def date_key(d: Column | str) -> Column:
     """A date as the integer ``yyyyMMdd``."""
     return F.date_format(col(d), "yyyyMMdd").cast("int")

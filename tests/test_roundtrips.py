@@ -7,6 +7,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from reelhouse import catalog
 from reelhouse.schema import table
 from reelhouse.sources import extracts, writers
@@ -52,8 +54,9 @@ def test_extract_codec_round_trips_arrays_and_decimals(spark):
     assert bag(writers.read_extract(spark, "film", path)) == bag(df)
 
 
-def test_export_extracts_reads_back_every_table(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_export_extracts_reads_back_every_table(spark, scale):
+    folder = data_dir(scale)
     target = tempfile.mkdtemp(prefix="reelhouse-export-")
     report = {r.table_name: r for r in catalog.export_extracts(spark, folder, target=target).collect()}
     src = RentalSource(spark, folder)
