@@ -40,8 +40,25 @@ PAGE_SIZE = 25
 SEARCH_WORDS = ("bramble", "the", "Velvet")
 
 
+_SOURCES: dict[tuple[int, str], RentalSource] = {}
+
+
 def _src(spark: SparkSession, source_dir: str) -> RentalSource:
-    return RentalSource(spark, source_dir)
+    """The source for a folder, shared by the jobs of one session.
+
+    Sharing keeps the parsed lookups and their line counts from being rebuilt
+    by every job; typed tables are still read afresh by each job.
+    """
+    key = (id(spark), source_dir.rstrip("/"))
+    src = _SOURCES.get(key)
+    if src is None or src.spark is not spark:
+        src = _SOURCES[key] = RentalSource(spark, source_dir)
+    return session_ready(src)
+
+
+def session_ready(src: RentalSource) -> RentalSource:
+    session.prepare(src.spark)
+    return src
 
 
 def _target(spark: SparkSession, job: str, target: str | None) -> str:
