@@ -25,34 +25,29 @@ def sliced(df: DataFrame, key: str, start: str, end: str, origin_us: int, slice_
     )
 
 
+def _union_length(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the union length of the pieces' [_s, _e) in microseconds.
+
+    With intervals sorted by start, an interval adds what lies beyond the
+    furthest end of the earlier ones: max(0, _e - max(_s, reach)).  Earlier
+    intervals all start no later, so their union past this start is exactly
+    [_s, reach).  One running maximum and a sum give the union length.
+    """
+    w = Window.partitionBy(*keys).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("_e").over(w)
+    added = F.greatest(F.col("_e") - F.greatest(F.col("_s"), F.coalesce(reach, F.col("_s"))), F.lit(0))
+    return pieces.select(*keys, added.alias("_added")).groupBy(*keys).agg(F.sum("_added").alias("micros"))
+
+
 def union_length_sliced(df: DataFrame, key: str, start: str, end: str, origin_us: int, slice_us: int) -> DataFrame:
     """Per ``key``, the length in microseconds of the union of [start, end), computed per time slice."""
-    pieces = sliced(df, key, start, end, origin_us, slice_us)
-    w = Window.partitionBy(key, "_slice").orderBy("_s", "_e")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    marked = pieces.withColumn("_reach", F.max("_e").over(before)).withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("_s") > F.col("_reach")), 1).otherwise(0)
-    )
-    islands = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = islands.groupBy(key, "_slice", "_island").agg((F.max("_e") - F.min("_s")).alias("_len"))
-    return spans.groupBy(key).agg(F.sum("_len").alias("micros"))
+    per_slice = _union_length(sliced(df, key, start, end, origin_us, slice_us), [key, "_slice"])
+    return per_slice.groupBy(key).agg(F.sum("micros").alias("micros"))
 
 
 def union_length_micros(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Per ``key``, the total length in microseconds of the union of [start, end).
-
-    Intervals are sorted per key; an interval opens a new island when it starts
-    after the furthest end seen so far.  Each island contributes its end minus
-    its start.  Rows with an empty interval contribute nothing.
-    """
+    """Per ``key``, the total length in microseconds of the union of [start, end)."""
     s = F.unix_micros(F.col(start))
     e = F.unix_micros(F.col(end))
     iv = df.select(F.col(key), s.alias("_s"), e.alias("_e")).where(F.col("_e") > F.col("_s"))
-    w = Window.partitionBy(key).orderBy("_s", "_e")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    marked = iv.withColumn("_reach", F.max("_e").over(before)).withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("_s") > F.col("_reach")), 1).otherwise(0)
-    )
-    islands = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = islands.groupBy(key, "_island").agg((F.max("_e") - F.min("_s")).alias("_len"))
-    return spans.groupBy(key).agg(F.sum("_len").alias("micros"))
+    return _union_length(iv, [key])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import checkpoint_dir
+
 
 def with_positions(df: DataFrame, order_by: list[Column], partitions: int | None = None, name: str = "_pos") -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... in ``order_by`` order (ties in arbitrary but fixed order).
@@ -15,6 +17,7 @@ def with_positions(df: DataFrame, order_by: list[Column], partitions: int | None
     give each range its offset.  No step puts all rows in one task.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     ranged = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

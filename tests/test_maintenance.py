@@ -82,3 +82,31 @@ def test_cascade_moves_children_and_refuses_referenced_deletes(spark):
     # The refused change (1 -> 2) is applied nowhere; the free one (3 -> 4) is.
     assert sorted(r.customer_id for r in moved["renter"].collect()) == [1, 4]
     assert [r.customer_id for r in moved["payment"].collect()] == [1]
+
+
+def test_interval_union_matches_brute_force(spark):
+    import random
+
+    from reelhouse.operators.intervals import union_length_micros, union_length_sliced
+
+    rng = random.Random(3)
+    rows = []
+    for key in range(6):
+        for _ in range(rng.randint(0, 12)):
+            s = rng.randint(0, 40) * 3_600_000_000
+            rows.append((key, s, s + rng.randint(-2, 60) * 3_600_000_000))
+    df = spark.createDataFrame(rows, "k bigint, s bigint, e bigint").select(
+        "k", F.timestamp_micros("s").alias("s"), F.timestamp_micros("e").alias("e")
+    )
+
+    def brute(k):
+        covered = set()
+        for kk, s, e in rows:
+            if kk == k:
+                covered.update(range(s // 3_600_000_000, max(s, e) // 3_600_000_000))
+        return len(covered) * 3_600_000_000
+
+    plain = {r.k: r.micros for r in union_length_micros(df, "k", "s", "e").collect()}
+    sliced = {r.k: r.micros for r in union_length_sliced(df, "k", "s", "e", 0, 7 * 3_600_000_000).collect()}
+    for k in range(6):
+        assert plain.get(k, 0) == brute(k) == sliced.get(k, 0)
