@@ -1,0 +1,53 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelhouse.operators.joins import BROADCAST_MAX_ROWS, fits
+from reelhouse.session import checkpoint_dir
+
+# A key with more rows than this on the large side is joined by broadcast.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(big: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys of ``big`` with more than ``threshold`` rows.
+
+    The count is an aggregate with a map-side partial step, so a hot key is
+    reduced to one row per task before the shuffle.  There are at most
+    rows / threshold such keys.
+    """
+    return (
+        big.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > threshold)
+        .select(key)
+    )
+
+
+def split_hot_join(
+    big: DataFrame, small: DataFrame, key: str, how: str = "left", threshold: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """``big.join(small, key, how)`` with the hot keys of ``big`` joined by broadcast.
+
+    The hot keys are found once and checkpointed (a small table).  Rows of
+    hot keys meet only the matching rows of ``small`` (one per key when
+    ``small`` is keyed), broadcast to every task, so a hot key spreads over
+    all of ``big``'s partitions; the other rows take the usual shuffle join.
+    The parts are disjoint, so their union is exactly the plain join.  When
+    there is no hot key, or too many to broadcast, it is the plain join and
+    adaptive skew splitting remains.  ``how``: inner, left, left_semi or left_anti.
+    """
+    checkpoint_dir(big.sparkSession)
+    hot = hot_keys(big, key, threshold).checkpoint(eager=True)
+    if not fits(hot, BROADCAST_MAX_ROWS) or hot.isEmpty():
+        return big.join(small, key, how)
+    small_hot = small.join(F.broadcast(hot), key, "left_semi")
+    if not fits(small_hot, BROADCAST_MAX_ROWS):
+        return big.join(small, key, how)
+    cold = big.join(F.broadcast(hot), key, "left_anti").join(small, key, how)
+    warm = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(small_hot), key, how)
+    return cold.unionByName(warm.select(*cold.columns))

@@ -23,6 +23,7 @@ from reelhouse.functions.money import LATE_FEE_PER_DAY, overdue_micros, whole_da
 from reelhouse.functions.text import STOP_WORDS, TOKEN_PATTERN, full_name, tokens
 from reelhouse.operators.dedupe import distinct_payments
 from reelhouse.operators.intervals import union_length_sliced
+from reelhouse.operators.skew import split_hot_join
 from reelhouse.operators.stock import open_rentals, with_in_stock
 from reelhouse.plans import reports, routines
 from reelhouse.plans.warehouse import CALENDAR_END, CALENDAR_START, dates_between
@@ -320,7 +321,7 @@ def overdue_rentals(src: RentalSource, as_of) -> DataFrame:
     contact = src.renter.select(
         "customer_id", full_name("first_name", "last_name").alias("name"), "address_id"
     ).join(src.address.select("address_id", "phone"), "address_id", "left")
-    return late.join(contact, "customer_id", "left").select(
+    return split_hot_join(late, contact, "customer_id", "left").select(
         "rental_id", "customer_id", "name", "phone", "title", "due_date",
         whole_days(dates.elapsed_micros("due_date", t)).alias("days_overdue"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions import dates
 from reelhouse.operators.dedupe import distinct_payments
+from reelhouse.operators.skew import HOT_KEY_ROWS, split_hot_join
 from reelhouse.schema import BASE_TABLES, LANGUAGE_NAME_WIDTH, RATINGS, YEAR_RANGE, references, table
 from reelhouse.sources.tables import RentalSource
 
@@ -160,10 +161,15 @@ def check_domains(src: RentalSource) -> DataFrame:
     return _union(found, "table_name string, column_name string, rule string, n bigint", src.spark)
 
 
-def _flag(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: true when ``column`` has no match in ``keys``."""
+def _flag(df: DataFrame, keys: DataFrame, column: str, flag: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add boolean ``flag``: true when ``column`` has no match in ``keys``.
+
+    Customer ids are skewed (the house account), so the lookup join splits hot
+    keys off to a broadcast join.
+    """
     present = keys.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(f"_{flag}", F.lit(True))
-    return df.join(present, column, "left").withColumn(flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
+    joined = split_hot_join(df, present, column, "left", hot_rows)
+    return joined.withColumn(flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
 
 
 def _reasons(flags: list[tuple[str, F.Column]]) -> F.Column:
