@@ -17,6 +17,3 @@ def distinct_payments(payment: DataFrame, cluster_by: str | None = None) -> Data
         return payment.repartition(cluster_by).dropDuplicates([cluster_by, "payment_id"])
     return payment.dropDuplicates(["payment_id"])
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates()

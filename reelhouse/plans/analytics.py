@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
-from reelhouse.functions.money import LATE_FEE_PER_DAY, overdue_micros, whole_days
+from reelhouse.functions.money import LATE_FEE_PER_DAY, whole_days
 from reelhouse.functions.text import STOP_WORDS, TOKEN_PATTERN, full_name, tokens
 from reelhouse.operators.dedupe import distinct_payments
 from reelhouse.operators.intervals import union_length_sliced
@@ -232,14 +232,6 @@ def rental_cohort_retention(src: RentalSource) -> DataFrame:
     )
 
 
-def _payments_with_store(src: RentalSource) -> DataFrame:
-    """Distinct payments with the store owning the rented copy (NULL when unknown)."""
-    copy_store = src.rental.select("rental_id", "inventory_id").join(
-        src.inventory.select("inventory_id", "store_id"), "inventory_id", "left"
-    )
-    return distinct_payments(src.payment).join(copy_store.select("rental_id", "store_id"), "rental_id", "left")
-
-
 def monthly_sales_by_store(src: RentalSource) -> DataFrame:
     """Payments and sales per owning store and UTC month; unattributed payments under NULL."""
     p = distinct_payments(src.payment, cluster_by="rental_id")
