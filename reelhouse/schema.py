@@ -37,7 +37,6 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     extract_file: str | None = None  # name of the raw extract when shipped as text lines
-    stored_as: str | None = None  # dataset name when it differs from the table name
 
     @property
     def column_names(self) -> list[str]:
