@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions import dates
 from reelhouse.operators.dedupe import distinct_payments
+from reelhouse.operators.joins import fits
 from reelhouse.operators.skew import HOT_KEY_ROWS, split_hot_join
 from reelhouse.schema import BASE_TABLES, LANGUAGE_NAME_WIDTH, RATINGS, YEAR_RANGE, references, table
 from reelhouse.sources.tables import RentalSource
@@ -161,15 +162,38 @@ def check_domains(src: RentalSource) -> DataFrame:
     return _union(found, "table_name string, column_name string, rule string, n bigint", src.spark)
 
 
-def _flag(df: DataFrame, keys: DataFrame, column: str, flag: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Add boolean ``flag``: true when ``column`` has no match in ``keys``.
+def _flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add one boolean per reference ``(column, parent keys, flag)``: NULL or no parent row.
 
-    Customer ids are skewed (the house account), so the lookup join splits hot
-    keys off to a broadcast join.
+    The large table is scanned once to emit (reference, key) pairs, which a
+    partial aggregate reduces to distinct values; one anti join against all
+    parent keys gives the orphan values, checkpointed.  They are broadcast
+    back to flag rows, so the large table itself is never shuffled.  If the
+    orphans are too many to broadcast, each reference is joined row by row
+    instead, with hot keys split off.
     """
-    present = keys.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(f"_{flag}", F.lit(True))
-    joined = split_hot_join(df, present, column, "left", hot_rows)
-    return joined.withColumn(flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(flag).alias("_ref"), F.col(col).cast("bigint").alias("_k")) for col, _, flag in refs])
+        ).alias("p")
+    ).select("p._ref", "p._k").where(F.col("_k").isNotNull()).distinct()
+    parents = None
+    for col, keys, flag in refs:
+        part = keys.select(F.lit(flag).alias("_ref"), F.col(col).cast("bigint").alias("_k")).where(F.col("_k").isNotNull())
+        parents = part if parents is None else parents.unionByName(part)
+    orphans = pairs.join(parents.distinct(), ["_ref", "_k"], "left_anti").checkpoint(eager=True)
+    out = df
+    if fits(orphans):
+        for col, _, flag in refs:
+            marks = orphans.where(F.col("_ref") == flag).select(F.col("_k").alias(col), F.lit(True).alias(f"_{flag}"))
+            out = out.join(F.broadcast(marks), col, "left")
+            out = out.withColumn(flag, F.col(col).isNull() | F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
+        return out
+    for col, keys, flag in refs:
+        present = keys.select(F.col(col)).where(F.col(col).isNotNull()).distinct().withColumn(f"_{flag}", F.lit(True))
+        out = split_hot_join(out, present, col, "left", hot_rows)
+        out = out.withColumn(flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
+    return out
 
 
 def _reasons(flags: list[tuple[str, F.Column]]) -> F.Column:
@@ -178,11 +202,14 @@ def _reasons(flags: list[tuple[str, F.Column]]) -> F.Column:
 
 def validated_rentals(src: RentalSource) -> DataFrame:
     """Rental rows with ``reasons``: the rules each row breaks (empty when clean)."""
-    staff_ids = src.staff.select("staff_id")
-    r = src.rental
-    r = _flag(r, src.inventory.select("inventory_id"), "inventory_id", "missing_inventory")
-    r = _flag(r, src.renter.select("customer_id"), "customer_id", "missing_customer")
-    r = _flag(r, staff_ids, "staff_id", "missing_staff")
+    r = _flag_orphans(
+        src.rental,
+        [
+            ("inventory_id", src.inventory, "missing_inventory"),
+            ("customer_id", src.renter, "missing_customer"),
+            ("staff_id", src.staff, "missing_staff"),
+        ],
+    )
     reasons = _reasons(
         [
             ("missing_inventory", F.col("missing_inventory")),
@@ -197,10 +224,14 @@ def validated_rentals(src: RentalSource) -> DataFrame:
 def validated_payments(src: RentalSource) -> DataFrame:
     """Distinct payment rows with ``reasons``: the rules each row breaks (empty when clean)."""
     lo, hi = (dates.ts_literal(t) for t in PAYMENT_SPAN)
-    p = distinct_payments(src.payment)
-    p = _flag(p, src.rental.select("rental_id"), "rental_id", "missing_rental")
-    p = _flag(p, src.renter.select("customer_id"), "customer_id", "missing_customer")
-    p = _flag(p, src.staff.select("staff_id"), "staff_id", "missing_staff")
+    p = _flag_orphans(
+        distinct_payments(src.payment),
+        [
+            ("rental_id", src.rental, "missing_rental"),
+            ("customer_id", src.renter, "missing_customer"),
+            ("staff_id", src.staff, "missing_staff"),
+        ],
+    )
     reasons = _reasons(
         [
             ("missing_rental", F.col("missing_rental")),
@@ -222,9 +253,9 @@ def quarantine_rows(validated: DataFrame, table_name: str, id_column: str) -> Da
 def quarantine_invalid_rows(src: RentalSource, target: str) -> DataFrame:
     """Write clean rentals and payments and a quarantine of failing rows with reasons.
 
-    Each validated table is checkpointed once, so the joins behind the flags
-    run once for both the clean output and the quarantine.  Returns the
-    quarantine as written.
+    Each validated table is checkpointed once, so the flags are computed once
+    for both the clean output and the quarantine.  Returns the quarantine as
+    written.
     """
     target = target.rstrip("/")
     parts = []
