@@ -183,16 +183,24 @@ def fulltext_vector(src: RentalSource) -> DataFrame:
 def title_search(src: RentalSource, terms: list[str]) -> DataFrame:
     """Films whose title and description hold every search term; ``matches`` counts the hits.
 
-    Runs per film row with array functions, so it needs no shuffle.
+    Runs per film row with array functions, so it needs no shuffle.  The
+    tokens are computed once per film: the test and the count run inside one
+    generator over the token array, which the optimizer does not split back
+    into separate tokenisations.
     """
     wanted = search_terms(terms)
     f = src.film.select("film_id", "title", tokens(F.col("title"), F.col("description")).alias("_tok"))
     if not wanted:
         return f.where(F.lit(False)).select("film_id", "title", F.lit(0).cast("bigint").alias("matches"))
     want = F.array(*[F.lit(w) for w in wanted])
-    hits = F.size(F.filter(F.col("_tok"), lambda t: F.array_contains(want, t)))
-    every = F.forall(want, lambda w: F.array_contains(F.col("_tok"), w))
-    return f.where(every).select("film_id", "title", hits.cast("bigint").alias("matches"))
+    hit = F.struct(
+        F.col("film_id").alias("film_id"),
+        F.col("title").alias("title"),
+        F.size(F.filter(F.col("_tok"), lambda t: F.array_contains(want, t))).cast("bigint").alias("matches"),
+        F.size(F.array_intersect(want, F.col("_tok"))).alias("_found"),
+    )
+    found = F.filter(F.array(hit), lambda h: h["_found"] == F.lit(len(wanted)))
+    return f.select(F.inline(found)).select("film_id", "title", "matches")
 
 
 def revenue_by_rating(src: RentalSource) -> DataFrame:

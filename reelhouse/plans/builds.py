@@ -91,7 +91,7 @@ def load_extracts(src: RentalSource, target: str) -> DataFrame:
     def write_table(name: str) -> None:
         spec = table(name)
         parsed = extracts.parse_lines(extracts.lines_of(lines, spec.extract_file), spec)
-        parsed.where("_ok").select(*spec.column_names).write.mode("overwrite").parquet(f"{target}/{name}")
+        extracts.rows_where(parsed, "_ok", spec.column_names).write.mode("overwrite").parquet(f"{target}/{name}")
 
     verdicts, rejected = extracts.split_loaded_and_rejected(lines)
     jobs = {name: (lambda name=name: write_table(name)) for name in EXTRACT_TABLES}

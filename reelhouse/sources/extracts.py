@@ -171,6 +171,18 @@ def parse_lines(lines: DataFrame, spec: Table, line_col: str = "line") -> DataFr
     )
 
 
+def rows_where(parsed: DataFrame, flag: str, columns: list[str], keep: bool = True) -> DataFrame:
+    """Rows of ``parsed`` whose boolean ``flag`` equals ``keep``, with ``columns``.
+
+    The test runs inside a one-row generator over the parsed columns.  A plain
+    filter would be pushed below the parse with every conversion inlined, so
+    each line would be decoded again for the test.
+    """
+    row = F.struct(*[F.col(f"`{c}`").alias(c) for c in columns], F.col(flag).alias("_keep"))
+    wanted = F.filter(F.array(row), lambda r: r["_keep"] == F.lit(keep))
+    return parsed.select(F.inline(wanted)).select(*[F.col(f"`{c}`") for c in columns])
+
+
 def lines_of(extract_lines: DataFrame, source_file: str) -> DataFrame:
     return extract_lines.where(F.col("source_file") == source_file)
 
@@ -179,7 +191,7 @@ def load_table(extract_lines: DataFrame, name: str) -> DataFrame:
     """Rows of an extract table that load cleanly, in registry column order."""
     spec = table(name)
     parsed = parse_lines(lines_of(extract_lines, spec.extract_file), spec)
-    return parsed.where("_ok").select(*spec.column_names)
+    return rows_where(parsed, "_ok", spec.column_names)
 
 
 def read_table_lenient(extract_lines: DataFrame, name: str) -> DataFrame:
@@ -214,6 +226,6 @@ def split_loaded_and_rejected(extract_lines: DataFrame) -> tuple[DataFrame, Data
         "source_file", "line_no", "line", F.lit(False).alias("_ok"), F.lit(None).cast("string").alias("table_name")
     )
     verdicts = verdicts.unionByName(unknown)
-    rejected = verdicts.where(~F.col("_ok")).select("source_file", "line_no", "line")
+    rejected = rows_where(verdicts, "_ok", ["source_file", "line_no", "line"], keep=False)
     return verdicts, rejected
 
