@@ -56,26 +56,25 @@ def _union(frames: list[DataFrame], schema: str, spark) -> DataFrame:
 def check_unique(src: RentalSource) -> DataFrame:
     """Key values held by two or more rows, over all primary keys and unique rules.
 
-    Every key of every table is turned into (table, constraint, key text) and
-    all of them are counted in one aggregate, so the whole check is one
-    shuffle; the partial aggregate collapses repeats before it.
+    Each table is scanned once: every row emits one (constraint, key text)
+    pair per key of its table, and all pairs of all tables are counted in one
+    aggregate, so the whole check is one shuffle; the partial aggregate
+    collapses repeats before it.
     """
     tables = checked_tables(src)
     keyed = []
     for name, df in tables.items():
         spec = table(name)
+        entries = []
         for key in (spec.primary_key, *spec.unique):
             cols = list(key)
-            not_null = F.lit(True)
+            complete = F.lit(True)
             for c in cols:
-                not_null = not_null & F.col(c).isNotNull()
-            keyed.append(
-                df.where(not_null).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(",".join(cols)).alias("constraint_name"),
-                    F.concat_ws(",", *[key_text(df, c) for c in cols]).alias("key"),
-                )
-            )
+                complete = complete & F.col(c).isNotNull()
+            text = F.when(complete, F.concat_ws(",", *[key_text(df, c) for c in cols]))
+            entries.append(F.struct(F.lit(",".join(cols)).alias("constraint_name"), text.alias("key")))
+        pairs = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e.key").isNotNull())
+        keyed.append(pairs.select(F.lit(name).alias("table_name"), "e.constraint_name", "e.key"))
     return (
         _union(keyed, "table_name string, constraint_name string, key string", src.spark)
         .groupBy("table_name", "constraint_name", "key")
@@ -87,26 +86,32 @@ def check_unique(src: RentalSource) -> DataFrame:
 def check_foreign_keys(src: RentalSource) -> DataFrame:
     """Child key values with no parent row, over every declared reference; NULL passes.
 
-    All references are checked at once: child keys, tagged with their
-    reference, are counted per value, and one anti join against all parent
-    keys (tagged with their table) finds the orphans.
+    Each child table is scanned once, every row emitting one (reference, key)
+    pair per reference of its table; the pairs are counted per value, and one
+    anti join against all parent keys (tagged with their table) finds the
+    orphans.
     """
     tables = checked_tables(src)
-    children = []
+    by_child: dict[str, list] = {}
     parents = {}
     for child, fk in references():
-        children.append(
-            tables[child].where(F.col(fk.column).isNotNull()).select(
-                F.lit(child).alias("table_name"),
-                F.lit(f"{fk.column}->{fk.parent}").alias("constraint_name"),
-                F.lit(fk.parent).alias("_parent"),
-                F.col(fk.column).cast("bigint").alias("_k"),
-            )
-        )
+        by_child.setdefault(child, []).append(fk)
         parents.setdefault(
             (fk.parent, fk.parent_column),
             tables[fk.parent].select(F.lit(fk.parent).alias("_parent"), F.col(fk.parent_column).cast("bigint").alias("_k")),
         )
+    children = []
+    for child, fks in by_child.items():
+        entries = [
+            F.struct(
+                F.lit(f"{fk.column}->{fk.parent}").alias("constraint_name"),
+                F.lit(fk.parent).alias("_parent"),
+                F.col(fk.column).cast("bigint").alias("_k"),
+            )
+            for fk in fks
+        ]
+        pairs = tables[child].select(F.explode(F.array(*entries)).alias("e")).where(F.col("e._k").isNotNull())
+        children.append(pairs.select(F.lit(child).alias("table_name"), "e.constraint_name", "e._parent", "e._k"))
     counted = (
         _union(children, "table_name string, constraint_name string, _parent string, _k bigint", src.spark)
         .groupBy("table_name", "constraint_name", "_parent", "_k")
