@@ -408,3 +408,7 @@ def store_daily_cash_up(spark, source_dir):
 
 def customer_churn_risk(spark, source_dir):
     return analytics.customer_churn_risk(_src(spark, source_dir))
+
+
+def inventory_rebalancing(spark, source_dir):
+    return analytics.inventory_rebalancing(_src(spark, source_dir))

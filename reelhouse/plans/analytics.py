@@ -603,3 +603,22 @@ def customer_churn_risk(
     return trailing.where(
         (F.col("_prior") == 3) & (F.col("trailing_avg") > 0) & (F.col("rentals") < F.lit(ratio) * F.col("trailing_avg"))
     ).select("customer_id", "month", "rentals", F.col("trailing_avg").cast("double").alias("trailing_avg"))
+
+
+def inventory_rebalancing(src: RentalSource) -> DataFrame:
+    """Films to move between stores: all copies out in some stores, two or more idle in others.
+
+    Built on the per film and store availability, so each film's group holds
+    at most one entry per store that owns the film.  ``spare_copies`` counts
+    the copies beyond one on the shelf in the spare stores, the copies that
+    can move without emptying a shelf.
+    """
+    avail = film_availability_by_store(src)
+    short = F.when(F.col("available") == 0, F.col("store_id"))
+    spare = F.when(F.col("available") >= 2, F.col("store_id"))
+    per_film = avail.groupBy("film_id").agg(
+        F.array_sort(F.collect_list(short)).alias("short_stores"),
+        F.array_sort(F.collect_list(spare)).alias("spare_stores"),
+        F.sum(F.when(F.col("available") >= 2, F.col("available") - 1).otherwise(0)).cast("bigint").alias("spare_copies"),
+    )
+    return per_film.where((F.size("short_stores") > 0) & (F.size("spare_stores") > 0))
