@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedupe import distinct_payments
+from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans import reports
 from reelhouse.plans.maintenance import upsert_rentals
@@ -170,7 +171,10 @@ def changed_rentals(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Current rental rows of the ids whose latest version comes from the feed."""
     cols = table("rental").column_names
     latest = latest_per_key(feed.select(*cols).dropDuplicates(), "rental_id", "last_update")
-    prior = base.select("rental_id", F.col("last_update").alias("_base_update"))
+    # Only the base rows of ids in the feed matter; the feed's ids are broadcast
+    # when their count is within the bound, so the base is scanned, not shuffled.
+    ids = bounded_broadcast(latest.select("rental_id"))
+    prior = base.join(ids, "rental_id", "left_semi").select("rental_id", F.col("last_update").alias("_base_update"))
     return (
         latest.join(prior, "rental_id", "left")
         .where(F.col("_base_update").isNull() | (F.col("last_update") > F.col("_base_update")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
+from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import with_positions
 from reelhouse.schema import TABLES, table
@@ -76,7 +77,9 @@ def upsert_latest(
     winners = latest_per_key(changes.dropDuplicates(), key, version, [c for c in cols if c != key])
     if now is not None:
         winners = winners.withColumn(version, dates.ts_literal(now))
-    kept = target.join(winners.select(key), key, "left_anti")
+    # A feed is usually far smaller than its table: its keys are broadcast when
+    # their count is within the bound, so the table is scanned, not shuffled.
+    kept = target.join(bounded_broadcast(winners.select(key)), key, "left_anti")
     return kept.unionByName(winners.select(*cols))
 
 
