@@ -24,11 +24,17 @@ def payment_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+# Default trigger: consume what is there now, then stop (a scheduled run).
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def finish(query, trigger: dict):
+    """Block until an available-now run ends (raising its failure); leave continuous runs going."""
+    if trigger.get("availableNow"):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return query
 
 
 def ingest_payments_by_month(
@@ -37,12 +43,15 @@ def ingest_payments_by_month(
     target: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-) -> None:
+    trigger: dict = AVAILABLE_NOW,
+):
     """Stream payments into UTC month partitions and a rejected side table.
 
-    Runs until the files present at start are consumed (available-now
-    trigger); calling it again with the same checkpoint resumes where it
-    stopped without writing any payment twice.
+    With the default available-now trigger it runs until the files present
+    at start are consumed; calling it again with the same checkpoint resumes
+    where it stopped without writing any payment twice.  Any other trigger
+    (such as ``{"processingTime": "1 minute"}``) starts a continuous run and
+    returns the running query.
     """
     target = target.rstrip("/")
     stream = payment_stream(spark, source, files_per_batch).dropDuplicates(["payment_id"])
@@ -56,10 +65,10 @@ def ingest_payments_by_month(
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    run_to_end(query)
+    return finish(query, trigger)
 
 
 def monthly_partition_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -74,7 +83,8 @@ def running_sales_by_store(
     target: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-) -> None:
+    trigger: dict = AVAILABLE_NOW,
+):
     """Keep per-store payment totals current over the payment stream.
 
     ``copy_store`` is the static (rental_id, store_id) lookup.  The totals are
@@ -95,7 +105,7 @@ def running_sales_by_store(
         totals.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    run_to_end(query)
+    return finish(query, trigger)

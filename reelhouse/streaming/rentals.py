@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.schema import table
-from reelhouse.streaming.payments import run_to_end
+from reelhouse.streaming.payments import AVAILABLE_NOW, finish
 
 RENTAL = table("rental").column_names
 
@@ -57,8 +57,13 @@ def apply_rental_updates(
     checkpoint: str,
     width: int = 50_000,
     files_per_batch: int | None = None,
-) -> None:
-    """Consume the change feed files present now, merging each micro-batch into the state table."""
+    trigger: dict = AVAILABLE_NOW,
+):
+    """Merge the change feed into the state table, one micro-batch at a time.
+
+    The default trigger consumes the files present now and stops; any other
+    trigger starts a continuous run and returns the running query.
+    """
     reader = spark.readStream.schema(table("rental_updates").struct)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -70,10 +75,10 @@ def apply_rental_updates(
     query = (
         feed.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    run_to_end(query)
+    return finish(query, trigger)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:

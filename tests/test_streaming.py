@@ -106,3 +106,22 @@ def test_rental_feed_stream_is_order_and_restart_safe(spark):
 
     expected = latest_per_key(both, "rental_id", "last_update").select(*table("rental").column_names)
     assert bag(final) == bag(expected)
+
+
+def test_payment_stream_runs_continuously_until_stopped(spark):
+    from reelhouse.streaming import payments
+
+    base = data_dir("sf0.001")
+    folder, files = feed_folder(spark, base, "payment", 2, repeat=True)
+    release(files, folder, "payment", 2)
+    target = tempfile.mkdtemp(prefix="reelhouse-spc-")
+    query = payments.ingest_payments_by_month(
+        spark, f"{folder}/payment.parque[t]", target, os.path.join(target, "_ckpt"),
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = catalog.partition_payments(spark, base, target=tempfile.mkdtemp(prefix="reelhouse-pp-"))
+    assert bag(payments.monthly_partition_counts(spark, target)) == bag(batch)
