@@ -135,3 +135,23 @@ def test_refresh_replaces_snapshot(spark):
     first = bag(catalog.refresh_rental_by_category(spark, folder, snapshot=snap))
     second = bag(catalog.refresh_rental_by_category(spark, folder, snapshot=snap))
     assert first == second == bag(catalog.sales_by_film_category(spark, folder))
+
+
+def test_scan_tsv_names_columns_by_position_and_keeps_a_subset(spark):
+    folder = data_dir("sf0.001")
+    target = tempfile.mkdtemp(prefix="reelhouse-scan-")
+    src = RentalSource(spark, folder)
+    writers.write_extract(src.inventory, "inventory", f"{target}/inventory")
+    got = writers.scan_tsv(spark, f"{target}/inventory", "inventory", ["inventory_id", "store_id"])
+    assert got.columns == ["inventory_id", "store_id"]
+    assert bag(got) == bag(src.inventory.select("inventory_id", "store_id"))
+
+
+def test_month_end_is_the_last_calendar_day(spark):
+    from reelhouse.functions.dates import month_end
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2022, 2, 1, 0, 0, tzinfo=UTC),), (dt.datetime(2024, 2, 29, 23, 59, tzinfo=UTC),), (None,)],
+        "ts timestamp",
+    )
+    assert [r[0] for r in df.select(month_end("ts")).collect()] == [dt.date(2022, 2, 28), dt.date(2024, 2, 29), None]
