@@ -6,6 +6,7 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ CHUNK_BYTES = 8_000_000
 
 def cut(batch: pa.RecordBatch, text_column: int, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in consecutive slices of about `chunk_bytes` of text each."""
-    sizes = pa.compute.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
+    sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
     start, held = 0, 0
     for row, size in enumerate(sizes):
         if held and held + size > chunk_bytes:
