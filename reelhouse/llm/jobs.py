@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import byte_bpe, token_counts
+from reelhouse.llm import byte_bpe, personal_data, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with fingerprints of the ids and the text."""
     return byte_bpe.encoding_digests(_table(spark, folder, "documents"), byte_bpe_file())
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card, phone, bank and social security numbers of every document."""
+    return personal_data.personal_data_report(_table(spark, folder, "documents"))
