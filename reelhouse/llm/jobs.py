@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import byte_bpe, personal_data, token_counts
+from reelhouse.llm import benchmark_leaks, byte_bpe, personal_data, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card, phone, bank and social security numbers of every document."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark questions that occur in documents, as they are or with other values."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
