@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, personal_data, token_counts
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, samples, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark questions that occur in documents, as they are or with other values."""
     return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = samples.fold("doc_id", 3) == 1
+    labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = language_id.identify_languages(docs, labels, pieces)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
