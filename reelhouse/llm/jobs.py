@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, samples, token_counts
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, quality, samples, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = language_id.identify_languages(docs, labels, pieces)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return _table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones."""
+    held_out = samples.fold("doc_id", 4) == 2
+    labels = _labels(spark, folder, "quality").where(~held_out)
+    scored = quality.score_quality(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
