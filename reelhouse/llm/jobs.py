@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, quality, samples, token_counts
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, quality, samples, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = _labels(spark, folder, "quality").where(~held_out)
     scored = quality.score_quality(_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = samples.fold("doc_id", 5) == 0
+    labels = _labels(spark, folder, "toxic").where(~held_out)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
