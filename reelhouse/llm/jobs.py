@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, personal_data, quality, samples, token_counts, toxicity
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = _labels(spark, folder, "toxic").where(~held_out)
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, with its number of links."""
+    return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))

@@ -27,6 +27,9 @@ CHARACTER_SIZE, WORD_SIZE = 12, 6
 GRAMS = (3, 4)
 BUCKETS = 1 << 13
 REMEMBERED = 400_000
+# Windows a toxic and a clean document teach by, round for round.  At first nearly all:
+# what toxic documents share stands out before any window can be told from another.
+TAUGHT = ((100, 100), (8, 20), (4, 10), (2, 6), (1, 6))
 TOGETHER = 4096
 
 
@@ -91,7 +94,7 @@ class RecurrentModel:
         draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
         size = CHARACTER_SIZE + WORD_SIZE
         return cls({
-            "characters": draw(BUCKETS, CHARACTER_SIZE, scale=0.3), "words": draw(BUCKETS, WORD_SIZE, scale=0.1),
+            "characters": draw(BUCKETS, CHARACTER_SIZE, scale=0.03), "words": draw(BUCKETS, WORD_SIZE, scale=0.01),
             "enter": draw(size, 6 * UNITS, scale=size**-0.5), "shift": np.zeros(6 * UNITS, np.float32),
             "recur": draw(2, UNITS, 3 * UNITS, scale=UNITS**-0.5),
             "look": draw(2 * UNITS, UNITS, scale=0.3), "attend": draw(UNITS, scale=0.3),
@@ -227,8 +230,8 @@ def fit(sample: list[tuple[str, int]], rounds: int = 8, steps: int = 20, batch:
             chance = rng.random(len(places))
         order = np.lexsort((-chance, text))
         rank = np.arange(len(order)) - np.searchsorted(text, text[order])
-        # Toxic documents teach by few windows, clean ones by more: all of theirs are clean.
-        pool = order[rank < np.where(labels[text[order]] == 1, 3 if turn < 2 else 1, 4)]
+        toxic_windows, clean_windows = TAUGHT[min(turn, len(TAUGHT) - 1)]
+        pool = order[rank < np.where(labels[text[order]] == 1, toxic_windows, clean_windows)]
         for _ in range(steps):
             toxic, clean = pool[labels[text[pool]] == 1], pool[labels[text[pool]] == 0]
             chosen = np.concatenate([rng.choice(toxic, batch // 3), rng.choice(clean, batch - batch // 3)])
