@@ -56,3 +56,19 @@ def map_texts(
                 )
 
     return rows.mapInArrow(run, f"`{id_column}` {id_type}, {fields}")
+
+
+def filter_texts(docs: DataFrame, text_column: str, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The documents, with all their columns, for whose text `keep` says true.
+
+    Rows are filtered where they are, without a shuffle or a join.
+    """
+    at = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()
+        for batch in batches:
+            for part in cut(batch, at):
+                yield part.filter(pa.array(keep(part.column(at).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

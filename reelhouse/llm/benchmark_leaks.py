@@ -145,4 +145,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """
     key = options.get("id_column", "doc_id")
     leaks = find_leaks(docs, benchmark, **options).select(F.col(key).alias("_leaked")).distinct()
-    return docs.join(leaks, docs[key] == F.col("_leaked"), "left_anti")
+    # Written first, so that their true size decides how they are joined.
+    path = work_dir(docs.sparkSession, "benchmark_leaks") + "/leaked"
+    leaks.write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), docs[key] == F.col("_leaked"), "left_anti")

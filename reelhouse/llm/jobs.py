@@ -53,12 +53,15 @@ def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return _table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
 
 
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels to learn from: three quarters of them, the rest is held out."""
+    return _labels(spark, folder, "quality").where(samples.fold("doc_id", 4) != 2)
+
+
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the labelled ones."""
-    held_out = samples.fold("doc_id", 4) == 2
-    labels = _labels(spark, folder, "quality").where(~held_out)
-    scored = quality.score_quality(_table(spark, folder, "documents"), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = quality.score_quality(_table(spark, folder, "documents"), quality_labels(spark, folder))
+    return scored.select("doc_id", (samples.fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -308,5 +308,8 @@ def find_near_duplicates(
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the one with the least id stays."""
     classes = find_near_duplicates(docs, threshold, id_column, text_column)
-    first = classes.where(F.col("class_id") == F.col(id_column)).select(F.col(id_column).alias("_kept")).distinct()
-    return docs.join(first, docs[id_column] == F.col("_kept"), "left_semi")
+    others = classes.where(F.col("class_id") != F.col(id_column)).select(F.col(id_column).alias("_other"))
+    # Written first, so that their true size decides how they are joined.
+    path = work_dir(docs.sparkSession, "near_duplicates") + "/others"
+    others.write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), docs[id_column] == F.col("_other"), "left_anti")

@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelhouse.llm import word_arrays
-from reelhouse.llm.batches import map_texts
+from reelhouse.llm.batches import filter_texts, map_texts
 from reelhouse.llm.gradient import Adam
 from reelhouse.llm.samples import labelled_texts
 
 PASSAGE_WORDS = 64
+ACCEPT_FROM = 0.7
 # Each punctuation mark is a class of its own, as are the kinds of letters and blanks.
 CLASSES = np.full(256, 4, np.int64)
 CLASSES[97:123], CLASSES[65:91], CLASSES[48:58] = 0, 1, 2
@@ -114,11 +115,28 @@ class AttentionModel:
             adam.step(self._gradients(x, bag, labels))
 
 
+def fit(sample: list[tuple[str, object]]) -> AttentionModel | None:
+    """A model from texts labelled 0 or 1; none without examples of both."""
+    sample = [(text, int(label)) for text, label in sample if label in (0, 1)]
+    if len({label for _, label in sample}) < 2:
+        return None
+    x, bag = passages([text for text, _ in sample])
+    model = AttentionModel(x.shape[1])
+    model.fit(x, bag, np.array([label for _, label in sample]))
+    return model
+
+
+def scores(model: AttentionModel | None, texts: list[str | None]) -> np.ndarray:
+    """Scores of whole texts: 0 for null and empty ones, 1 for the others without a model."""
+    score = model.score(*passages([t or "" for t in texts])) if model else np.ones(len(texts))
+    return np.where([bool(t) for t in texts], score, 0.0)
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     per_label: int = 1500,
-    accept_from: float = 0.7,
+    accept_from: float = ACCEPT_FROM,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -129,18 +147,25 @@ def score_quality(
     from `accept_from` on.  A null or empty text scores 0.  Without examples of both
     labels nothing can be told apart, and every other text scores 1.
     """
-    sample = [(t, int(label)) for t, label in labelled_texts(docs, labels, per_label, id_column, text_column) if label in (0, 1)]
-    model = None
-    if len({label for _, label in sample}) == 2:
-        x, bag = passages([t for t, _ in sample])
-        model = AttentionModel(x.shape[1])
-        model.fit(x, bag, np.array([label for _, label in sample]))
+    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(texts: list[str | None]) -> dict:
-        filled = np.array([bool(t) for t in texts])
-        score = shared.value.score(*passages([t or "" for t in texts])) if shared.value else np.ones(len(texts))
-        score = np.where(filled, score, 0.0)
+        score = scores(shared.value, texts)
         return {"score": score, "predicted": (score >= accept_from).astype(np.int32)}
 
     return map_texts(docs, id_column, text_column, work, "score double, predicted int")
+
+
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    per_label: int = 1500,
+    accept_from: float = ACCEPT_FROM,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The documents that `score_quality` accepts, with all their columns."""
+    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(docs, text_column, lambda texts: scores(shared.value, texts) >= accept_from)
