@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, with its number of links."""
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched among all."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
