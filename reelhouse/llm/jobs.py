@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity, vector_search
+from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity, vector_search, web_archive
+from reelhouse.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,10 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, searched among all."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read each record back through their index."""
+    pages, archive = _table(spark, folder, "pages"), work_dir(spark, "web_archive")
+    web_archive.write_archive(pages, archive)
+    return web_archive.read_archive(pages, archive).drop("payload")
