@@ -40,20 +40,8 @@ PAGE_SIZE = 25
 SEARCH_WORDS = ("bramble", "the", "Velvet")
 
 
-_SOURCES: dict[tuple[int, str], RentalSource] = {}
-
-
 def _src(spark: SparkSession, source_dir: str) -> RentalSource:
-    """The source for a folder, shared by the jobs of one session.
-
-    Sharing keeps the parsed lookups and their line counts from being rebuilt
-    by every job; typed tables are still read afresh by each job.
-    """
-    key = (id(spark), source_dir.rstrip("/"))
-    src = _SOURCES.get(key)
-    if src is None or src.spark is not spark:
-        src = _SOURCES[key] = RentalSource(spark, source_dir)
-    return session_ready(src)
+    return session_ready(RentalSource(spark, source_dir))
 
 
 def session_ready(src: RentalSource) -> RentalSource:
@@ -366,6 +354,10 @@ def stream_sales_by_store(spark, source_dir, target=None, checkpoint=None, files
     copy_store = src.rental.select("rental_id", "inventory_id").join(
         src.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"
     ).select("rental_id", "store_id")
+    # Written once, so that micro-batches do not repeat the join behind it.
+    lookup = f"{_target(spark, 'stream_sales_by_store', None)}/copy_store"
+    copy_store.write.parquet(lookup)
+    copy_store = spark.read.parquet(lookup)
     payment_streams.running_sales_by_store(
         src.spark, _stream_source(source_dir, "payment"), copy_store, f"{base}/totals",
         checkpoint or f"{base}/_checkpoint", files_per_batch,
@@ -377,7 +369,7 @@ def stream_rental_updates(spark, source_dir, target=None, checkpoint=None, files
     src = _src(spark, source_dir)
     base = _target(spark, "stream_rental_updates", target)
     state = f"{base}/rental"
-    rental_streams.write_state(src.rental, state, 50_000)
+    rental_streams.write_state(src.rental, state)
     rental_streams.apply_rental_updates(
         src.spark, _stream_source(source_dir, "rental_updates"), state,
         checkpoint or f"{base}/_checkpoint", files_per_batch=files_per_batch,

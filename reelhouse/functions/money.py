@@ -19,7 +19,7 @@ def overdue_micros(rental_date: Column, return_date: Column, duration_days: Colu
 
 def whole_days(us: Column) -> Column:
     """Whole days in a non-negative number of microseconds, rounded down."""
-    return F.floor(us / F.lit(MICROS_PER_DAY)).cast("long")
+    return F.call_function("div", us.cast("decimal(38,0)"), F.lit(MICROS_PER_DAY).cast("decimal(38,0)"))
 
 
 def late_fee(days: Column, precision: int = 20) -> Column:

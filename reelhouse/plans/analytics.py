@@ -15,15 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
 from reelhouse.functions.money import LATE_FEE_PER_DAY, whole_days
-from reelhouse.functions.text import STOP_WORDS, TOKEN_PATTERN, full_name, tokens
+from reelhouse.functions.text import STOP_WORDS, full_name, tokens
 from reelhouse.operators.dedupe import distinct_payments
 from reelhouse.operators.intervals import union_length_sliced
-from reelhouse.operators.skew import split_hot_join
 from reelhouse.operators.stock import open_rentals, with_in_stock
 from reelhouse.plans import reports, routines
 from reelhouse.plans.warehouse import CALENDAR_END, CALENDAR_START, dates_between
@@ -158,16 +157,13 @@ def films_missing_cast_or_category(src: RentalSource) -> DataFrame:
     )
 
 
-def search_terms(terms: list[str]) -> list[str]:
-    """Lower-cased search tokens of the given words, stop words removed, in first-seen order."""
-    import regex
+def search_terms(spark: SparkSession, terms: list[str]) -> list[str]:
+    """Lower-cased search tokens of the given words, stop words removed, in first-seen order.
 
-    seen: list[str] = []
-    for w in terms:
-        for t in regex.findall(TOKEN_PATTERN, w.lower()):
-            if t not in STOP_WORDS and t not in seen:
-                seen.append(t)
-    return seen
+    The words pass the same expression as the films' texts.
+    """
+    found = spark.range(1).select(F.array_distinct(tokens(*map(F.lit, terms)))).first()[0] if terms else []
+    return [t for t in found if t not in STOP_WORDS]
 
 
 def fulltext_vector(src: RentalSource) -> DataFrame:
@@ -188,7 +184,7 @@ def title_search(src: RentalSource, terms: list[str]) -> DataFrame:
     generator over the token array, which the optimizer does not split back
     into separate tokenisations.
     """
-    wanted = search_terms(terms)
+    wanted = search_terms(src.spark, terms)
     f = src.film.select("film_id", "title", tokens(F.col("title"), F.col("description")).alias("_tok"))
     if not wanted:
         return f.where(F.lit(False)).select("film_id", "title", F.lit(0).cast("bigint").alias("matches"))
@@ -321,7 +317,7 @@ def overdue_rentals(src: RentalSource, as_of) -> DataFrame:
     contact = src.renter.select(
         "customer_id", full_name("first_name", "last_name").alias("name"), "address_id"
     ).join(src.address.select("address_id", "phone"), "address_id", "left")
-    return split_hot_join(late, contact, "customer_id", "left").select(
+    return late.join(contact, "customer_id", "left").select(
         "rental_id", "customer_id", "name", "phone", "title", "due_date",
         whole_days(dates.elapsed_micros("due_date", t)).alias("days_overdue"),
     )
@@ -490,34 +486,18 @@ def approx_rental_duration_quantiles(src: RentalSource, accuracy: int = 10_000)
     )
 
 
-# Groups whose sketch estimate is below this are counted exactly: a single
-# hash collision in a small group is already a large relative error.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct_renters_by_month(src: RentalSource, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_renters_by_month(src: RentalSource, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct customers renting per owning store and UTC month.
 
-    Large groups use a HyperLogLog++ sketch (a fixed-size buffer per group,
-    merged map-side, so the shuffle carries sketches, not customers).  Groups
-    the sketch puts below ``exact_below`` are recounted exactly over their own
-    rows only, so the exact work is bounded by ``exact_below`` customers per
-    small group.
+    Each group has one HyperLogLog sketch, merged map-side, so the shuffle carries
+    sketches and not customers.  Sketches of small groups are all but exact; with
+    14 bits those of large groups are off by about 1%.
     """
-    keys = ["store_id", "month"]
     rented = src.rental.select("inventory_id", "customer_id", dates.month_start("rental_date").alias("month")).join(
         src.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"
     )
-    est = rented.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(*keys)
-    exact = (
-        rented.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("renters")
-    )
+    renters = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(sketch_bits)))
+    return rented.groupBy("store_id", "month").agg(renters.cast("double").alias("renters"))
 
 
 def copies_out_twice(src: RentalSource) -> DataFrame:

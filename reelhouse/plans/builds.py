@@ -9,15 +9,15 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators import versioned
 from reelhouse.operators.dedupe import distinct_payments
-from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans import reports
 from reelhouse.plans.maintenance import upsert_rentals
-from reelhouse.plans.warehouse import fact_rental_from, star_schema
+from reelhouse.plans.warehouse import star_schema
 from reelhouse.schema import BASE_TABLES, EXTRACT_TABLES, table
 from reelhouse.sources import extracts, writers
 from reelhouse.sources.tables import RentalSource
@@ -38,15 +38,15 @@ def build_warehouse(src: RentalSource, target: str, fmt: str = "parquet") -> Dat
     """Write the seven star-schema outputs under ``target`` and report rows and paths.
 
     The outputs do not depend on each other, so they are written as concurrent
-    jobs; each row count is read back from what was written.
+    jobs; rows are counted as they are written.
     """
     target = target.rstrip("/")
     outputs = star_schema(src)
 
     def write_and_count(name: str, df: DataFrame) -> int:
-        path = f"{target}/{name}"
-        writers.write_output(df, path, fmt)
-        return writers.read_output(src.spark, path, fmt).count()
+        seen = Observation()
+        writers.write_output(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{target}/{name}", fmt)
+        return seen.get["rows"]
 
     counts = in_parallel({n: (lambda n=n, d=d: write_and_count(n, d)) for n, d in outputs.items()})
     return writers.manifest(src.spark, [(n, counts[n], f"{target}/{n}") for n in outputs])
@@ -60,8 +60,8 @@ def list_base_tables(src: RentalSource) -> list[str]:
 def export_extracts(src: RentalSource, target: str) -> DataFrame:
     """Write every base table as a headerless tab-separated extract folder; payments once each.
 
-    The tables are independent, so their writes run as concurrent jobs; each
-    reported line count is read back from the folder written.
+    The tables are independent, so their writes run as concurrent jobs; lines are
+    counted as they are written.
     """
     target = target.rstrip("/")
     names = list_base_tables(src)
@@ -70,9 +70,9 @@ def export_extracts(src: RentalSource, target: str) -> DataFrame:
         df = src.lookup(name) if table(name).extract_file else src.stored(name)
         if name == "payment":
             df = distinct_payments(df)
-        path = f"{target}/{name}"
-        writers.write_extract(df, name, path)
-        return src.spark.read.text(path).count()
+        seen = Observation()
+        writers.write_extract(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, f"{target}/{name}")
+        return seen.get["rows"]
 
     counts = in_parallel({n: (lambda n=n: export(n)) for n in names})
     return writers.manifest(
@@ -132,9 +132,7 @@ def refresh_rental_by_category(src: RentalSource, snapshot: str) -> DataFrame:
     """
     spark = src.spark
     schema = "category string, total_sales decimal(15,2)"
-    try:
-        spark.read.parquet(snapshot).schema
-    except Exception:
+    if not versioned.written(spark, snapshot):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(snapshot)
     fresh = reports.sales_by_film_category(src)
     staging = snapshot.rstrip("/") + "__staging"
@@ -156,62 +154,21 @@ FACT_RENTAL = [
 ]
 
 
-def rental_bucket(width: int) -> F.Column:
-    """Range bucket of rental ids; recent ids, where changes land, share few buckets."""
-    return F.floor(F.col("rental_id") / F.lit(width)).cast("long")
+def versioned_facts(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Rental facts with the time of their version, by which merges decide."""
+    copies = inventory.select("inventory_id", "film_id")
+    return rental.join(copies, "inventory_id", "left").select(*FACT_RENTAL, "last_update")
 
 
-def write_fact_rental(src: RentalSource, path: str, bucket_width: int) -> None:
-    """Write the rental fact partitioned by rental-id range bucket."""
-    fact = fact_rental_from(src.rental, src.inventory).withColumn("bucket", rental_bucket(bucket_width))
-    fact.write.mode("overwrite").partitionBy("bucket").parquet(path)
+def fact_rental_incremental(src: RentalSource, target: str, bucket_width: int = versioned.BUCKET_WIDTH) -> DataFrame:
+    """Keep the rental fact current by merging the change feed into the written fact.
 
-
-def changed_rentals(base: DataFrame, feed: DataFrame) -> DataFrame:
-    """Current rental rows of the ids whose latest version comes from the feed."""
-    cols = table("rental").column_names
-    latest = latest_per_key(feed.select(*cols).dropDuplicates(), "rental_id", "last_update")
-    # Only the base rows of ids in the feed matter; the feed's ids are broadcast
-    # when their count is within the bound, so the base is scanned, not shuffled.
-    ids = bounded_broadcast(latest.select("rental_id"))
-    prior = base.join(ids, "rental_id", "left_semi").select("rental_id", F.col("last_update").alias("_base_update"))
-    return (
-        latest.join(prior, "rental_id", "left")
-        .where(F.col("_base_update").isNull() | (F.col("last_update") > F.col("_base_update")))
-        .select(*cols)
-    )
-
-
-def merge_into_fact(
-    spark: SparkSession, fact_path: str, changed_facts: DataFrame, bucket_width: int, staging: str
-) -> None:
-    """Replace the fact rows of changed rentals, rewriting only the buckets they fall in.
-
-    The touched buckets are read (pruned by a semi join on the partition
-    column), merged with the new rows, staged, then written back with dynamic
-    partition overwrite; every other bucket is left as written.
+    The fact is built only where ``target`` holds none yet.
     """
-    new = changed_facts.withColumn("bucket", rental_bucket(bucket_width))
-    touched = new.select("bucket").distinct()
-    current = spark.read.parquet(fact_path)
-    old = current.join(touched, "bucket", "left_semi").join(new.select("rental_id"), "rental_id", "left_anti")
-    merged = old.select(*FACT_RENTAL, "bucket").unionByName(new.select(*FACT_RENTAL, "bucket"))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(fact_path)
-    )
-
-
-def fact_rental_incremental(src: RentalSource, target: str, bucket_width: int = 50_000) -> DataFrame:
-    """Keep the rental fact current by merging the change feed into the written fact."""
-    target = target.rstrip("/")
-    fact_path = f"{target}/fact_rental"
-    write_fact_rental(src, fact_path, bucket_width)
-    changed = changed_rentals(src.rental, src.rental_updates)
-    facts = fact_rental_from(changed, src.inventory)
-    merge_into_fact(src.spark, fact_path, facts, bucket_width, f"{target}/staging")
-    return src.spark.read.parquet(fact_path).select(*FACT_RENTAL)
+    path = f"{target.rstrip('/')}/fact_rental"
+    if not versioned.written(src.spark, path):
+        versioned.seed(versioned_facts(src.rental, src.inventory), path, "rental_id", bucket_width)
+    newest = latest_per_key(src.rental_updates.select(*table("rental").column_names), "rental_id", "last_update")
+    facts = versioned_facts(newest, src.inventory)
+    versioned.merge(facts, path, f"{path}__staging", "rental_id", "last_update", bucket_width)
+    return src.spark.read.parquet(path).select(*FACT_RENTAL)

@@ -8,6 +8,8 @@ key value is reduced map-side and never shuffled row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -16,8 +18,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions import dates
 from reelhouse.operators.dedupe import distinct_payments
-from reelhouse.operators.joins import fits
-from reelhouse.operators.skew import HOT_KEY_ROWS, split_hot_join
+from reelhouse.session import work_dir
 from reelhouse.schema import BASE_TABLES, LANGUAGE_NAME_WIDTH, RATINGS, YEAR_RANGE, references, table
 from reelhouse.sources.tables import RentalSource
 
@@ -167,37 +168,27 @@ def check_domains(src: RentalSource) -> DataFrame:
     return _union(found, "table_name string, column_name string, rule string, n bigint", src.spark)
 
 
-def _flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Add one boolean per reference ``(column, parent keys, flag)``: NULL or no parent row.
 
-    The large table is scanned once to emit (reference, key) pairs, which a
-    partial aggregate reduces to distinct values; one anti join against all
-    parent keys gives the orphan values, checkpointed.  They are broadcast
-    back to flag rows, so the large table itself is never shuffled.  If the
-    orphans are too many to broadcast, each reference is joined row by row
-    instead, with hot keys split off.
+    The table is scanned once for its distinct (reference, key) pairs, and one anti
+    join against all parent keys gives the orphan values.  They are written first, so
+    that their true size decides how they are joined back; few orphans are broadcast
+    and the table itself is not shuffled.
     """
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(flag).alias("_ref"), F.col(col).cast("bigint").alias("_k")) for col, _, flag in refs])
-        ).alias("p")
-    ).select("p._ref", "p._k").where(F.col("_k").isNotNull()).distinct()
-    parents = None
-    for col, keys, flag in refs:
-        part = keys.select(F.lit(flag).alias("_ref"), F.col(col).cast("bigint").alias("_k")).where(F.col("_k").isNotNull())
-        parents = part if parents is None else parents.unionByName(part)
-    orphans = pairs.join(parents.distinct(), ["_ref", "_k"], "left_anti").checkpoint(eager=True)
+    spark = df.sparkSession
+    key = lambda col, flag: F.struct(F.lit(flag).alias("_ref"), F.col(col).cast("bigint").alias("_k"))
+    pairs = df.select(F.explode(F.array(*[key(col, flag) for col, _, flag in refs])).alias("p")).select("p.*")
+    parents = [keys.select(key(col, flag).alias("p")).select("p.*") for col, keys, flag in refs]
+    parents = reduce(DataFrame.unionByName, parents).distinct()
+    path = work_dir(spark, "orphans")
+    orphans = pairs.where(F.col("_k").isNotNull()).distinct().join(parents, ["_ref", "_k"], "left_anti")
+    orphans.write.mode("overwrite").parquet(path)
     out = df
-    if fits(orphans):
-        for col, _, flag in refs:
-            marks = orphans.where(F.col("_ref") == flag).select(F.col("_k").alias(col), F.lit(True).alias(f"_{flag}"))
-            out = out.join(F.broadcast(marks), col, "left")
-            out = out.withColumn(flag, F.col(col).isNull() | F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
-        return out
-    for col, keys, flag in refs:
-        present = keys.select(F.col(col)).where(F.col(col).isNotNull()).distinct().withColumn(f"_{flag}", F.lit(True))
-        out = split_hot_join(out, present, col, "left", hot_rows)
-        out = out.withColumn(flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
+    for col, _, flag in refs:
+        marks = spark.read.parquet(path).where(F.col("_ref") == flag).select(F.col("_k").alias(col), F.lit(True).alias(f"_{flag}"))
+        out = out.join(marks, col, "left")
+        out = out.withColumn(flag, F.col(col).isNull() | F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
     return out
 
 

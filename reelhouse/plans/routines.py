@@ -100,11 +100,10 @@ def customer_balance(src: RentalSource, as_of, customer_id: int | None = None) -
         _only(charged_rentals(src), customer_id=customer_id)
         .where(F.col("rental_date") <= t)
         .groupBy("customer_id")
-        .agg(F.sum("rental_rate").alias("rent_fees"), whole_days(F.sum("overdue_us")).alias("overdue_days"))
+        .agg(F.sum("rental_rate").alias("rent_fees"), whole_days(F.sum(F.col("overdue_us").cast("decimal(20,0)"))).alias("overdue_days"))
     )
     paid = (
-        _only(distinct_payments(src.payment), customer_id=customer_id)
-        .where(F.col("payment_date") <= t)
+        distinct_payments(_only(src.payment, customer_id=customer_id).where(F.col("payment_date") <= t))
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("payments"))
     )
@@ -131,11 +130,10 @@ def month_end_balances(src: RentalSource, first_month: dt.date = dt.date(2022, 1
         charged_rentals(src)
         .where(F.col("rental_date") < end)
         .groupBy("customer_id", bucket("rental_date").alias("month"))
-        .agg(F.sum("rental_rate").alias("rent"), F.sum("overdue_us").alias("over"))
+        .agg(F.sum("rental_rate").alias("rent"), F.sum(F.col("overdue_us").cast("decimal(20,0)")).alias("over"))
     )
     paid = (
-        distinct_payments(src.payment)
-        .where(F.col("payment_date") < end)
+        distinct_payments(src.payment.where(F.col("payment_date") < end))
         .groupBy("customer_id", bucket("payment_date").alias("month"))
         .agg(F.sum("amount").alias("paid"))
     )

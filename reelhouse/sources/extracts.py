@@ -25,38 +25,20 @@ _HOLD = "\u0000"
 # Escape sequences of the extract format and the characters they stand for.
 ESCAPES = (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"))
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}(:?[0-9]{2})?)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_HEX_BYTES = r"^\\x([0-9a-fA-F]{2})*$"
 
 
 def _lit(s: str) -> Column:
     return F.lit(s)
 
 
-def unescape(c: Column) -> Column:
-    """Decode backslash escapes in one left-to-right pass (``\\\\t`` is a backslash and t)."""
-    out = F.replace(c, _lit("\\\\"), _lit(_HOLD))
-    for seq, ch in ESCAPES:
-        out = F.replace(out, _lit(seq), _lit(ch))
-    return F.replace(out, _lit(_HOLD), _lit("\\"))
-
-
 def escape(c: Column) -> Column:
-    """Inverse of :func:`unescape`: the text as the extract writes it."""
+    """The text as the extract writes it: one character for each that would break a line or field."""
     out = F.replace(c, _lit("\\"), _lit("\\\\"))
     for seq, ch in ESCAPES:
         out = F.replace(out, _lit(ch), _lit(seq))
     return out
 
 
-def field_text(raw: Column) -> Column:
-    """Decoded text of one raw field; NULL for ``\\N`` or a missing field."""
-    return F.when(raw == _lit(NULL_MARK), F.lit(None).cast("string")).otherwise(unescape(raw))
-
-
 def parse_array_literal(text: Column) -> Column:
     """``{a,"b c",NULL}`` to an array of strings; NULL text stays NULL."""
     inner = F.regexp_extract(text, r"^\{(.*)\}$", 1)
@@ -75,35 +57,17 @@ def parse_array_literal(text: Column) -> Column:
     return F.when(text.rlike(r"^\{.*\}$"), F.transform(tokens, element))
 
 
-def typed_value(text: Column, dtype: T.DataType) -> Column:
-    """Convert decoded field text to a registry type; NULL when it does not convert."""
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
-    if isinstance(dtype, T.TimestampType):
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast(dtype))
-    if isinstance(dtype, T.DateType):
-        return F.when(text.rlike(_DATE), text.try_cast(dtype))
-    if isinstance(dtype, T.DecimalType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(dtype))
-    if isinstance(dtype, T.BooleanType):
-        return F.when(text == "t", F.lit(True)).when(text == "f", F.lit(False))
-    if isinstance(dtype, T.BinaryType):
-        return F.when(text.rlike(_HEX_BYTES), F.unhex(F.substring(text, 3, 1 << 30)))
-    if isinstance(dtype, T.ArrayType):
-        return parse_array_literal(text)
-    return text
-
-
 # SQL text of the pieces of the parse.  Characters are written with chr() so
 # that no string-literal escaping setting can change their meaning.
 _SQL_BACKSLASH = "chr(92)"
 _SQL_NULL_MARK = "concat(chr(92), 'N')"
+# $ alone also matches before a last line break; (?s) and (?!.) rule that out.
 _SQL_PATTERNS = {
-    "integer": "'^[+-]?[0-9]+$'",
-    "timestamp": "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?([+-][0-9]{2}(:?[0-9]{2})?)?$'",
-    "date": "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'",
-    "decimal": "'^[+-]?[0-9]+([.][0-9]+)?$'",
-    "hex": "'^([0-9a-fA-F]{2})*$'",
+    "integer": "'(?s)^[+-]?[0-9]+$(?!.)'",
+    "timestamp": "'(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?([+-][0-9]{2}(:?[0-9]{2})?)?$(?!.)'",
+    "date": "'(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}$(?!.)'",
+    "decimal": "'(?s)^[+-]?[0-9]+([.][0-9]+)?$(?!.)'",
+    "hex": "'(?s)^([0-9a-fA-F]{2})*$(?!.)'",
 }
 
 
@@ -157,7 +121,7 @@ def parse_lines(lines: DataFrame, spec: Table, line_col: str = "line") -> DataFr
     for i, c in enumerate(spec.columns):
         text = f"_t{i}"
         sql = _sql_typed(text, c.dtype)
-        value = F.expr(sql) if sql is not None else typed_value(F.col(text), c.dtype)
+        value = F.expr(sql) if sql is not None else parse_array_literal(F.col(text))
         typed.append(value.alias(c.name))
         checks.append(f"({text} IS NULL OR `{c.name}` IS NOT NULL)")
         if not c.nullable:

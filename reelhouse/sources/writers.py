@@ -32,6 +32,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    "multiLine": "true",
 }
 
 
@@ -167,7 +168,8 @@ def write_monthly_partitions(
 
     Months are overwritten dynamically: only the months receiving rows are replaced.
     """
-    labelled = df.withColumn("partition", month_label(F.col(ts_col), first, months))
+    # Kept for both writes, so that what made the rows runs once.
+    labelled = df.withColumn("partition", month_label(F.col(ts_col), first, months)).persist()
     parts = ["partition"] + ([extra_partition] if extra_partition else [])
     (
         labelled.where(F.col("partition").isNotNull())
@@ -181,6 +183,7 @@ def write_monthly_partitions(
     if extra_partition:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(extra_partition)
     writer.parquet(rejected_path)
+    labelled.unpersist()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,53 +1,24 @@
 """The rental change feed applied as a stream to a current-state rental table.
 
-The state table is partitioned by rental-id range bucket.  Each micro-batch
-keeps the newest version per rental_id, then rewrites only the buckets it
-touches: rows whose stored version is newer stay, so older or repeated changes
-change nothing whenever they arrive.  Because the merge keeps the greatest
-``last_update`` it is idempotent, and a batch replayed after a restart gives
-the same table.
+Each micro-batch is merged by ``operators.versioned``: the greatest ``last_update``
+per rental wins whenever it arrives, and a batch replayed after a restart, or after
+a crash within a merge, gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.operators.latest import latest_per_key
+from reelhouse.operators import versioned
 from reelhouse.schema import table
 from reelhouse.streaming.payments import AVAILABLE_NOW, finish
 
 RENTAL = table("rental").column_names
 
 
-def bucket_of(width: int) -> F.Column:
-    return F.floor(F.col("rental_id") / F.lit(width)).cast("long")
-
-
-def write_state(base: DataFrame, path: str, width: int) -> None:
-    """Seed the current-state table from the base rental table."""
-    base.select(*RENTAL).withColumn("bucket", bucket_of(width)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(path)
-
-
-def merge_versions(spark: SparkSession, state_path: str, changes: DataFrame, width: int, staging: str) -> None:
-    """Fold newer versions into the buckets they touch."""
-    newest = latest_per_key(changes.select(*RENTAL), "rental_id", "last_update").withColumn(
-        "bucket", bucket_of(width)
-    )
-    touched = newest.select("bucket").distinct()
-    current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
-    both = current.select(*RENTAL, "bucket").unionByName(newest.select(*RENTAL, "bucket"))
-    merged = latest_per_key(both, "rental_id", "last_update")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(state_path)
-    )
+def write_state(base: DataFrame, path: str, width: int = versioned.BUCKET_WIDTH) -> None:
+    """Seed the current-state table from the base rental table, unless it exists."""
+    versioned.seed(base.select(*RENTAL), path, "rental_id", width)
 
 
 def apply_rental_updates(
@@ -55,7 +26,7 @@ def apply_rental_updates(
     source: str,
     state_path: str,
     checkpoint: str,
-    width: int = 50_000,
+    width: int = versioned.BUCKET_WIDTH,
     files_per_batch: int | None = None,
     trigger: dict = AVAILABLE_NOW,
 ):
@@ -70,7 +41,7 @@ def apply_rental_updates(
     feed = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(spark, state_path, batch, width, f"{state_path.rstrip('/')}__staging/{batch_id}")
+        versioned.merge(batch.select(*RENTAL), state_path, f"{state_path.rstrip('/')}__staging", "rental_id", "last_update", width)
 
     query = (
         feed.writeStream.foreachBatch(write_batch)

@@ -27,6 +27,21 @@ def test_distinct_renters_within_five_percent(spark):
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
 
 
+def test_distinct_renters_of_a_large_group(spark, tmp_path):
+    span = spark.range(60_000)
+    when = F.timestamp_seconds(F.lit(1_646_000_000))
+    span.select(
+        F.col("id").alias("rental_id"), when.alias("rental_date"), F.lit(1).cast("bigint").alias("inventory_id"),
+        (F.col("id") % 40_000).alias("customer_id"), when.alias("return_date"), F.lit(1).cast("bigint").alias("staff_id"),
+        when.alias("last_update"),
+    ).write.parquet(f"{tmp_path}/rental.parquet")
+    one = spark.range(1).select(F.lit(1).cast("bigint").alias("inventory_id"), F.lit(1).cast("bigint").alias("film_id"),
+                                F.lit(3).cast("bigint").alias("store_id"), when.alias("last_update"))
+    one.write.parquet(f"{tmp_path}/inventory.parquet")
+    (row,) = catalog.approx_distinct_renters_by_month(spark, str(tmp_path)).collect()
+    assert row.store_id == 3 and abs(row.renters - 40_000) <= 0.03 * 40_000
+
+
 def test_duration_quantiles_within_rank_tolerance(spark):
     folder = data_dir("sf0.01")
     src = RentalSource(spark, folder)

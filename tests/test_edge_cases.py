@@ -185,17 +185,12 @@ def test_source_lookups_skip_unknown_parents(spark, chain):
     assert src.language.count() == 2
 
 
-def test_deep_pages_equal_top_k_pages(spark):
+def test_pages_cut_the_list_in_order(spark):
     from reelhouse.plans import reports
     from tests.conftest import data_dir
 
     src = RentalSource(spark, data_dir("sf0.001"))
     full = [r.id for r in reports.customer_list(src).orderBy("id").collect()]
-    limit = reports.TOP_K_PAGE_LIMIT
-    try:
-        reports.TOP_K_PAGE_LIMIT = 0
-        pages = [[r.id for r in reports.customer_list_page(src, m, 7).orderBy("id").collect()] for m in range(0, len(full) + 7, 7)]
-    finally:
-        reports.TOP_K_PAGE_LIMIT = limit
+    pages = [[r.id for r in reports.customer_list_page(src, m, 7).collect()] for m in range(0, len(full) + 7, 7)]
     assert [i for p in pages for i in p] == full
     assert pages[1] == full[7:14] and pages[-1] == []

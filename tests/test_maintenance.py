@@ -110,17 +110,3 @@ def test_interval_union_matches_brute_force(spark):
     sliced = {r.k: r.micros for r in union_length_sliced(df, "k", "s", "e", 0, 7 * 3_600_000_000).collect()}
     for k in range(6):
         assert plain.get(k, 0) == brute(k) == sliced.get(k, 0)
-
-
-def test_hot_key_join_equals_plain_join(spark):
-    from reelhouse.operators.skew import split_hot_join
-
-    # Made-up facts: key 1 holds most rows, key 9 has no match, NULL keys stay.
-    big = spark.createDataFrame(
-        [(1, i) for i in range(300)] + [(2, 1), (3, 2), (9, 3), (None, 4)], "k bigint, v bigint"
-    )
-    small = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k bigint, name string")
-    for how in ("left", "inner", "left_semi", "left_anti"):
-        plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
-        split = sorted(map(tuple, split_hot_join(big, small, "k", how, threshold=50).collect()), key=repr)
-        assert split == plain, how

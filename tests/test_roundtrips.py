@@ -91,19 +91,20 @@ def test_load_extracts_quarantines_bad_lines(spark):
 
 
 def test_unescape_is_one_pass(spark):
-    df = spark.createDataFrame([("a\\\\tb",), ("a\\tb",), ("\\\\\\\\",), ("\\N",)], "s string")
-    got = [r[0] for r in df.select(extracts.field_text(df.s)).collect()]
+    df = spark.createDataFrame([(["a\\\\tb"],), (["a\\tb"],), (["\\\\\\\\"],), (["\\N"],)], "_raw array<string>")
+    got = [r[0] for r in df.selectExpr(extracts._sql_text(0)).collect()]
     assert got == ["a\\tb", "a\tb", "\\\\", None]
 
 
 def test_build_warehouse_writes_each_output_whole(spark):
-    folder = data_dir("sf0.001")
+    folder = data_dir("sf0.01")
     for fmt in ("parquet", "csv"):
         target = tempfile.mkdtemp(prefix=f"reelhouse-wh-{fmt}-")
         report = {r.output: r for r in catalog.build_warehouse(spark, folder, target=target, fmt=fmt).collect()}
         assert set(report) == {"dim_dates", "dim_inventory", "dim_staff", "dim_customer", "dim_films", "fact_rental", "fact_payment"}
         for name, r in report.items():
             assert r.rows == getattr(catalog, name)(spark, folder).count(), name
+            assert r.rows == writers.read_output(spark, r.path, fmt).count(), name
         if fmt == "parquet":
             assert bag(spark.read.parquet(report["fact_payment"].path)) == bag(catalog.fact_payment(spark, folder))
         rerun = {r.output: r.rows for r in catalog.build_warehouse(spark, folder, target=target, fmt=fmt).collect()}

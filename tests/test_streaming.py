@@ -94,12 +94,7 @@ def test_rental_feed_stream_is_order_and_restart_safe(spark):
     release(files, folder, "rental_updates", 1)
     catalog.stream_rental_updates(spark, folder, target=target, checkpoint=ckpt, files_per_batch=1)
     release(files, folder, "rental_updates", 3)
-    from reelhouse.streaming import rentals
-
-    rentals.apply_rental_updates(
-        spark, f"{folder}/rental_updates.parque[t]", f"{target}/rental", ckpt, files_per_batch=1
-    )
-    final = rentals.read_state(spark, f"{target}/rental")
+    final = catalog.stream_rental_updates(spark, folder, target=target, checkpoint=ckpt, files_per_batch=1)
     src = RentalSource(spark, base)
     both = src.rental.unionByName(src.rental_updates)
     from reelhouse.operators.latest import latest_per_key
