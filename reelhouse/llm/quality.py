@@ -135,7 +135,7 @@ def scores(model: AttentionModel | None, texts: list[str | None]) -> np.ndarray:
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
-    per_label: int = 1500,
+    per_label: int = 1000,
     accept_from: float = ACCEPT_FROM,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -160,7 +160,7 @@ def score_quality(
 def keep_good(
     docs: DataFrame,
     labels: DataFrame,
-    per_label: int = 1500,
+    per_label: int = 1000,
     accept_from: float = ACCEPT_FROM,
     id_column: str = "doc_id",
     text_column: str = "text",

@@ -20,7 +20,8 @@ def labelled_texts(
     """At most `per_label` pairs of text and label for each label value.
 
     `labels` holds an id and `label`.  Rows are chosen by a hash of their id, so the
-    choice depends neither on the files nor on the number of partitions.  Rows with a
+    choice depends neither on the files nor on the number of partitions.  Up to 1000
+    per label, each task keeps only the rows that can be chosen before they are sent on.  Rows with a
     null label, no text or over LONGEST_TEXT characters are not used.
     """
     known = labels.where(F.col("label").isNotNull()).select(F.col(id_column).alias("_id"), "label")
