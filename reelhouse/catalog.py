@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import session
-from reelhouse.plans import analytics, builds, maintenance, quality, reports, routines, warehouse
+from reelhouse.plans import analytics, builds, maintenance, planning, quality, reports, routines, warehouse
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
@@ -404,3 +404,20 @@ def customer_churn_risk(spark, source_dir):
 
 def inventory_rebalancing(spark, source_dir):
     return analytics.inventory_rebalancing(_src(spark, source_dir))
+
+
+def rental_history(spark, source_dir):
+    return planning.rental_history(_src(spark, source_dir))
+
+
+def film_stockouts(spark, source_dir):
+    return planning.film_stockouts(_src(spark, source_dir))
+
+
+def category_affinity(spark, source_dir):
+    return planning.category_affinity(_src(spark, source_dir))
+
+
+def warehouse_from_extracts(spark, extract_folder, target=None):
+    """Here the folder holds extracts, as ``export_extracts`` writes them."""
+    return builds.warehouse_from_extracts(session.prepare(spark), extract_folder, _target(spark, "warehouse_from_extracts", target))

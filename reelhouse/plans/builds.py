@@ -20,6 +20,7 @@ from reelhouse.plans.maintenance import upsert_rentals
 from reelhouse.plans.warehouse import star_schema
 from reelhouse.schema import BASE_TABLES, EXTRACT_TABLES, table
 from reelhouse.sources import extracts, writers
+from reelhouse.sources.folders import ExtractFolder
 from reelhouse.sources.tables import RentalSource
 
 
@@ -52,6 +53,20 @@ def build_warehouse(src: RentalSource, target: str, fmt: str = "parquet") -> Dat
     return writers.manifest(src.spark, [(n, counts[n], f"{target}/{n}") for n in outputs])
 
 
+def warehouse_from_extracts(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Build the star schema from a folder of extracts alone, and report all that was read and written.
+
+    Fails before writing anything if the folder lacks a table that the outputs need.
+    """
+    src = ExtractFolder(spark, folder)
+    if missing := [n for n in BASE_TABLES if n not in src.tables]:
+        raise ValueError(f"no extract of: {', '.join(missing)}")
+    counts = in_parallel({n: src[n].count for n in src.tables})
+    read = spark.createDataFrame([("source", n, counts[n]) for n in src.tables], "stage string, name string, rows bigint")
+    written = build_warehouse(src, target).select(F.lit("output").alias("stage"), F.col("output").alias("name"), "rows")
+    return read.unionByName(written)
+
+
 def list_base_tables(src: RentalSource) -> list[str]:
     """The operational tables of the chain, stored and extract-shipped alike."""
     return list(BASE_TABLES)

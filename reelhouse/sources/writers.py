@@ -106,7 +106,7 @@ def _timestamp_text(c: Column) -> Column:
 def field_out(c: Column, dtype: T.DataType) -> Column:
     """One value in extract form, before the NULL mark and escaping."""
     if isinstance(dtype, T.BooleanType):
-        return F.when(c, F.lit("t")).otherwise(F.lit("f"))
+        return F.when(c, F.lit("t")).when(~c, F.lit("f"))
     if isinstance(dtype, T.TimestampType):
         return _timestamp_text(c)
     if isinstance(dtype, T.DateType):
