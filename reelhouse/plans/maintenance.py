@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
-from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import with_positions
 from reelhouse.schema import TABLES, table
@@ -77,9 +77,8 @@ def upsert_latest(
     winners = latest_per_key(changes.dropDuplicates(), key, version, [c for c in cols if c != key])
     if now is not None:
         winners = winners.withColumn(version, dates.ts_literal(now))
-    # A feed is usually far smaller than its table: its keys are broadcast when
-    # their count is within the bound, so the table is scanned, not shuffled.
-    kept = target.join(bounded_broadcast(winners.select(key)), key, "left_anti")
+    # Adaptive execution broadcasts the keys of a feed that proves small.
+    kept = target.join(changes.select(key), key, "left_anti")
     return kept.unionByName(winners.select(*cols))
 
 
@@ -128,7 +127,14 @@ def cascade_keys(
             blocked_deletes.append(
                 refs.join(deletes.select(F.col(deletes.columns[0]).alias("key")), "key", "inner").select("key", *tag, "n")
             )
-    # A change refused by any restricting child is applied nowhere.
+    # A key that is taken cannot be given to another parent.
+    taken = tables[parent].select(F.col(pk).alias("_new"))
+    blocked_updates.append(
+        km.join(taken, "_new", "left_semi").select(
+            F.col("_old").alias("key"), F.lit(parent).alias("table_name"), F.lit(pk).alias("column_name"), F.lit(1).cast("bigint").alias("n")
+        )
+    )
+    # A change refused anywhere is applied nowhere.
     applied = km
     for b in blocked_updates:
         applied = applied.join(b.select(F.col("key").alias("_old")), "_old", "left_anti")
@@ -156,3 +162,32 @@ def cascade_keys(
         return u
 
     return out, union(blocked_updates), union(blocked_deletes)
+
+
+def cascade_report(
+    tables: dict[str, DataFrame], parent: str, key_map: DataFrame, deletes: DataFrame | None = None
+) -> DataFrame:
+    """What ``cascade_keys`` changes and refuses: a row per key and column concerned.
+
+    ``action`` is ``moved`` for a key change carried out, ``update_refused`` or
+    ``delete_refused``; ``n`` counts the rows that moved or stand in the way.
+    """
+    _, refused, kept = cascade_keys(tables, parent, key_map, deletes)
+    applied = key_map.join(refused.select(F.col("key").alias("old")), "old", "left_anti")
+    (pk,) = table(parent).primary_key
+    followers = [(parent, pk)] + [
+        (name, fk.column)
+        for name in tables
+        for fk in TABLES[name].foreign_keys
+        if fk.parent == parent and fk.parent_column == pk and (name, fk.column) not in RESTRICTED
+    ]
+    where = lambda name, column: (F.lit(name).alias("table_name"), F.lit(column).alias("column_name"))
+    parts = [
+        tables[name].groupBy(F.col(column).alias("old")).agg(F.count(F.lit(1)).alias("n")).join(applied, "old")
+        .select(F.col("old").alias("key"), F.col("new").alias("new_key"), F.lit("moved").alias("action"), *where(name, column), "n")
+        for name, column in followers
+    ]
+    none = F.lit(None).cast("bigint").alias("new_key")
+    for rows, action in ((refused, "update_refused"), (kept, "delete_refused")):
+        parts.append(rows.select("key", none, F.lit(action).alias("action"), "table_name", "column_name", "n"))
+    return reduce(DataFrame.unionByName, parts).select(F.lit(parent).alias("parent"), "*")

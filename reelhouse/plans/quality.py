@@ -62,25 +62,27 @@ def check_unique(src: RentalSource) -> DataFrame:
     aggregate, so the whole check is one shuffle; the partial aggregate
     collapses repeats before it.
     """
-    tables = checked_tables(src)
-    keyed = []
-    for name, df in tables.items():
+    keyed, rules = [], []
+    for name, df in checked_tables(src).items():
         spec = table(name)
         entries = []
         for key in (spec.primary_key, *spec.unique):
-            cols = list(key)
-            complete = F.lit(True)
-            for c in cols:
-                complete = complete & F.col(c).isNotNull()
-            text = F.when(complete, F.concat_ws(",", *[key_text(df, c) for c in cols]))
-            entries.append(F.struct(F.lit(",".join(cols)).alias("constraint_name"), text.alias("key")))
-        pairs = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e.key").isNotNull())
-        keyed.append(pairs.select(F.lit(name).alias("table_name"), "e.constraint_name", "e.key"))
-    return (
-        _union(keyed, "table_name string, constraint_name string, key string", src.spark)
-        .groupBy("table_name", "constraint_name", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
+            complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+            # Most keys are one number, which is shuffled as it is.
+            single = len(key) == 1 and isinstance(df.schema[key[0]].dataType, T.IntegralType)
+            text = F.concat_ws(",", *[key_text(df, c) for c in key])
+            entries.append(F.struct(
+                F.lit(len(rules)).alias("rule"),
+                (F.col(key[0]).cast("bigint") if single else F.lit(None).cast("bigint")).alias("id"),
+                F.when(complete & F.lit(not single), text).alias("text"),
+            ))
+            rules.append((name, ",".join(key)))
+        pairs = df.select(F.inline(F.array(*entries)))
+        keyed.append(pairs.where(F.col("id").isNotNull() | F.col("text").isNotNull()))
+    counted = reduce(DataFrame.unionByName, keyed).groupBy("rule", "id", "text").agg(F.count(F.lit(1)).alias("n"))
+    named = lambda part: F.get(F.array(*[F.lit(r[part]) for r in rules]), F.col("rule"))
+    return counted.where(F.col("n") > 1).select(
+        named(0).alias("table_name"), named(1).alias("constraint_name"), F.coalesce(F.col("id").cast("string"), "text").alias("key"), "n"
     )
 
 
@@ -94,33 +96,27 @@ def check_foreign_keys(src: RentalSource) -> DataFrame:
     """
     tables = checked_tables(src)
     by_child: dict[str, list] = {}
-    parents = {}
     for child, fk in references():
         by_child.setdefault(child, []).append(fk)
-        parents.setdefault(
-            (fk.parent, fk.parent_column),
-            tables[fk.parent].select(F.lit(fk.parent).alias("_parent"), F.col(fk.parent_column).cast("bigint").alias("_k")),
-        )
-    children = []
+    targets = sorted({(fk.parent, fk.parent_column) for _, fk in references()})
+    pair = lambda column, *numbers: F.struct(*numbers, F.col(column).cast("bigint").alias("id"))
+    children, rules = [], []
     for child, fks in by_child.items():
-        entries = [
-            F.struct(
-                F.lit(f"{fk.column}->{fk.parent}").alias("constraint_name"),
-                F.lit(fk.parent).alias("_parent"),
-                F.col(fk.column).cast("bigint").alias("_k"),
-            )
-            for fk in fks
-        ]
-        pairs = tables[child].select(F.explode(F.array(*entries)).alias("e")).where(F.col("e._k").isNotNull())
-        children.append(pairs.select(F.lit(child).alias("table_name"), "e.constraint_name", "e._parent", "e._k"))
-    counted = (
-        _union(children, "table_name string, constraint_name string, _parent string, _k bigint", src.spark)
-        .groupBy("table_name", "constraint_name", "_parent", "_k")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    known = _union(list(parents.values()), "_parent string, _k bigint", src.spark).where(F.col("_k").isNotNull())
-    return counted.join(known, ["_parent", "_k"], "left_anti").select(
-        "table_name", "constraint_name", F.col("_k").cast("string").alias("key"), F.col("n").cast("bigint").alias("n")
+        entries = []
+        for fk in fks:
+            target = F.lit(targets.index((fk.parent, fk.parent_column))).alias("target")
+            entries.append(pair(fk.column, F.lit(len(rules)).alias("rule"), target))
+            rules.append((child, f"{fk.column}->{fk.parent}"))
+        children.append(tables[child].select(F.inline(F.array(*entries))).where(F.col("id").isNotNull()))
+    counted = reduce(DataFrame.unionByName, children).groupBy("rule", "target", "id").agg(F.count(F.lit(1)).alias("n"))
+    known = [
+        tables[parent].select(F.lit(i).alias("target"), F.col(column).cast("bigint").alias("id"))
+        for i, (parent, column) in enumerate(targets)
+    ]
+    known = reduce(DataFrame.unionByName, known).where(F.col("id").isNotNull())
+    named = lambda part: F.get(F.array(*[F.lit(r[part]) for r in rules]), F.col("rule"))
+    return counted.join(known, ["target", "id"], "left_anti").select(
+        named(0).alias("table_name"), named(1).alias("constraint_name"), F.col("id").cast("string").alias("key"), F.col("n").cast("bigint").alias("n")
     )
 
 

@@ -84,6 +84,21 @@ def test_cascade_moves_children_and_refuses_referenced_deletes(spark):
     assert [r.customer_id for r in moved["payment"].collect()] == [1]
 
 
+def test_cascade_report_by_key(spark):
+    ts = t(1)
+    store = spark.createDataFrame([(1, 1, 1, ts), (2, 2, 2, ts), (3, 3, 3, ts)], table("store").struct)
+    inventory = spark.createDataFrame([(10, 1, 1, ts), (11, 2, 1, ts), (12, 2, 3, ts)], table("inventory").struct)
+    changes = spark.createDataFrame([(1, 100), (2, 3)], "old bigint, new bigint")
+    deletes = spark.createDataFrame([(2,), (3,)], "key bigint")
+    report = maintenance.cascade_report({"store": store, "inventory": inventory}, "store", changes, deletes)
+    assert {tuple(r)[1:] for r in report.collect()} == {
+        (1, 100, "moved", "store", "store_id", 1),
+        (1, 100, "moved", "inventory", "store_id", 2),
+        (2, None, "update_refused", "store", "store_id", 1),
+        (3, None, "delete_refused", "inventory", "store_id", 1),
+    }
+
+
 def test_interval_union_matches_brute_force(spark):
     import random
 
