@@ -209,12 +209,16 @@ def read_archive(wanted: DataFrame, folder: str, id_column: str = "page_id", url
     # One row for each part of the index: as many as the job that wrote it had tasks.
     parts = [((r.key, r.page), r.part) for r in spark.read.parquet(f"{folder}/parts").collect()]
 
+    def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages, urls in (batch.columns for batch in batches):
+            yield pa.RecordBatch.from_arrays([pa.array(map(url_key, urls.to_pylist()), pa.string()), pages], names=["key", "page"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder, parts)
         for batch in batches:
             found = []
-            for page, url in zip(*(c.to_pylist() for c in batch.columns)):
-                if (stored := index.find(url_key(url), page)) is None:
+            for key, page in zip(*(c.to_pylist() for c in batch.columns)):
+                if (stored := index.find(key, page)) is None:
                     continue
                 headers, size, payload = read_record(stored)
                 original = headers.get("WARC-Refers-To")
@@ -226,6 +230,8 @@ def read_archive(wanted: DataFrame, folder: str, id_column: str = "page_id", url
 
     names = [id_column, "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-    keys = wanted.select(F.col(id_column).cast("long"), F.coalesce(url_column, F.lit("")))
+    # In the order of the index, a task reads few of its blocks, and each of them once.
+    keys = wanted.select(F.col(id_column).cast("long"), F.coalesce(url_column, F.lit(""))).mapInArrow(to_keys, "key string, page long")
+    keys = keys.repartitionByRange("key", "page").sortWithinPartitions("key", "page")
     schema = f"`{id_column}` long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return keys.mapInArrow(read, schema)
