@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_LINES = 1000
+# Compressed records that one task reads back, at most on average.
+TASK_BYTES = 128_000_000
 # Smaller payloads are stored each time: a reference would save nothing.
 LEAST_SHARED_BYTES = 100
 LEVEL = 3
@@ -232,6 +234,9 @@ def read_archive(wanted: DataFrame, folder: str, id_column: str = "page_id", url
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     # In the order of the index, a task reads few of its blocks, and each of them once.
     keys = wanted.select(F.col(id_column).cast("long"), F.coalesce(url_column, F.lit(""))).mapInArrow(to_keys, "key string, page long")
-    keys = keys.repartitionByRange("key", "page").sortWithinPartitions("key", "page")
+    # The keys are small, so the work is dealt out by the bytes that they lead to.
+    stored = spark.read.parquet(f"{folder}/manifest").agg(F.sum("size")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored // TASK_BYTES))
+    keys = keys.repartitionByRange(tasks, "key", "page").sortWithinPartitions("key", "page")
     schema = f"`{id_column}` long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return keys.mapInArrow(read, schema)
