@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A batch is cut where its texts pass this many bytes, so that a task's working
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2_000_000
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells documents apart even where an id is null or stands for several texts."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column).cast("string")).alias("text"))
+
+
 def cut(batch: pa.RecordBatch, text_column: int, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in consecutive slices of about `chunk_bytes` of text each."""
     sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()

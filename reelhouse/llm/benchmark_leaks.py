@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import row_key
 from reelhouse.session import work_dir
 
 WORD = r"[0-9]++(?:[.,][0-9]++)*+|[\p{L}\p{M}]++"
@@ -138,14 +139,17 @@ def find_leaks(
     )
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns.
 
-    Takes the options of `find_leaks`.  Documents without an id are kept.
+    Takes the options of `find_leaks`.  Rows with one id but different texts are judged
+    one by one.
     """
-    key = options.get("id_column", "doc_id")
-    leaks = find_leaks(docs, benchmark, **options).select(F.col(key).alias("_leaked")).distinct()
+    keyed = docs.withColumn("_key", row_key(id_column, text_column))
+    leaks = find_leaks(keyed, benchmark, id_column="_key", text_column=text_column, **options)
     # Written first, so that their true size decides how they are joined.
     path = work_dir(docs.sparkSession, "benchmark_leaks") + "/leaked"
-    leaks.write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), docs[key] == F.col("_leaked"), "left_anti")
+    leaks.select(F.col("_key").alias("_leaked")).distinct().write.parquet(path)
+    return keyed.join(docs.sparkSession.read.parquet(path), F.col("_key") == F.col("_leaked"), "left_anti").drop("_key")

@@ -8,10 +8,10 @@ each way by its probability.  A document is scored over all of its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from reelhouse.llm.batches import map_texts
 from reelhouse.llm.samples import labelled_texts
 
 # Letters of one word; longer runs, as in scripts without blanks, are scored in parts.
-WORD = re.compile(r"[^\W\d_]{1,20}")
+WORD = regex.compile(r"\p{L}{1,20}")
 WORD_START = "▁"
 LONGEST_PIECE = 10
 REMEMBERED = 400_000

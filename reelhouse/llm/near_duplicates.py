@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import word_arrays
-from reelhouse.llm.batches import map_texts
+from reelhouse.llm.batches import map_texts, row_key
 from reelhouse.llm.components import connected_components
 from reelhouse.session import work_dir
 
@@ -306,10 +306,21 @@ def find_near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each class the one with the least id stays."""
-    classes = find_near_duplicates(docs, threshold, id_column, text_column)
-    others = classes.where(F.col("class_id") != F.col(id_column)).select(F.col(id_column).alias("_other"))
-    # Written first, so that their true size decides how they are joined.
-    path = work_dir(docs.sparkSession, "near_duplicates") + "/others"
-    others.write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), docs[id_column] == F.col("_other"), "left_anti")
+    """Of each class of near duplicates the document with the least id, with all its columns.
+
+    Of rows that repeat both id and text one stays.  Rows that share only the id are
+    documents of their own, and a null id comes before all others.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "near_duplicates")
+    keyed = docs.withColumn("_key", row_key(id_column, text_column))
+    classes = find_near_duplicates(keyed, threshold, "_key", text_column)
+    first = F.col("class_id") == F.col("_key")
+    told = classes.groupBy("_key", first.alias("repeated")).agg(F.count("*").alias("n")).where("n > 1 or not repeated")
+    told = told.select(F.col("_key").alias("_told"), "repeated")
+    # Written first, so that the true size of each part decides how it is joined.
+    told.write.partitionBy("repeated").parquet(f"{folder}/told")
+    told = spark.read.schema(told.schema).parquet(f"{folder}/told")
+    same = F.col("_key") == F.col("_told")
+    once = keyed.join(told, same, "left_anti")
+    return once.union(keyed.join(told.where("repeated"), same, "left_semi").dropDuplicates(["_key"])).drop("_key")

@@ -21,8 +21,9 @@ def labelled_texts(
 
     `labels` holds an id and `label`.  Rows are chosen by a hash of their id, so the
     choice depends neither on the files nor on the number of partitions.  Up to 1000
-    per label, each task keeps only the rows that can be chosen before they are sent on.  Rows with a
-    null label, no text or over LONGEST_TEXT characters are not used.
+    per label, each task keeps only the rows that can be chosen before they are sent on.
+    Rows with a null label, no text or over LONGEST_TEXT characters are not used.  Of
+    several texts with one id the least counts.
     """
     known = labels.where(F.col("label").isNotNull()).select(F.col(id_column).alias("_id"), "label")
     order = Window.partitionBy("label").orderBy(F.xxhash64("_id"), "_id")
@@ -30,5 +31,5 @@ def labelled_texts(
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
     # The chosen ids are at most `per_label` for each label, small enough to send to every task.
     rows = texts.join(F.broadcast(chosen.select("_id", "label")), "_id")
-    rows = rows.where(F.length("text").between(1, LONGEST_TEXT)).select("_id", "text", "label")
+    rows = rows.where(F.length("text").between(1, LONGEST_TEXT)).groupBy("_id", "label").agg(F.min("text").alias("text"))
     return [(r.text, r.label) for r in sorted(rows.collect(), key=lambda r: (r._id, str(r.label)))]

@@ -79,13 +79,15 @@ def nearest(
     `query_id`, `rank` from 1, the vector's id and `score`; ties go to the smaller id.
 
     Vectors that are null or empty, or have a null or non-finite component, take no
-    part.  Shorter vectors are filled with zeros.  Of rows with one id, one counts.
+    part.  Shorter vectors are filled with zeros.  Of several vectors with one id the
+    least counts.
     Blocks of queries meet blocks of vectors, so no task holds all of either.
     """
     whole = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("long"))
     finite = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     rows = vectors.where(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite)
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), is_query.alias("query")).dropDuplicates(["id"])
+    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.struct(whole.alias("vector"), is_query.alias("query")).alias("row"))
+    rows = rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
     size = rows.agg(F.count("*"), F.count_if("query"), F.max(F.size("vector"))).first()
     blocks, query_blocks = (max(1, -(-n // most)) for n, most in ((size[0], INDEX_VECTORS), (size[1], QUERY_VECTORS)))
     width = size[2] or 1

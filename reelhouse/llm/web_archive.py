@@ -17,6 +17,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 import json
+import math
 import re
 import uuid
 import zlib
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 1000
 # Compressed records that one task reads back, at most on average.
 TASK_BYTES = 128_000_000
+# Records, and bytes of their payloads, that are handed on at once.
+BATCH_ROWS, BATCH_BYTES = 10_000, 16_000_000
 # Smaller payloads are stored each time: a reference would save nothing.
 LEAST_SHARED_BYTES = 100
 LEVEL = 3
@@ -51,14 +54,19 @@ def url_key(url: str | None) -> str:
     return f"{turned}{'' if port in (None, 80, 443) else f':{port}'}){parts.path or '/'}{query}"
 
 
-def write_record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _place(key: str, page: int | None) -> tuple[str, float]:
+    """Where a capture stands in the index: by URL key, then page, those without an id first."""
+    return key, -math.inf if page is None else page
+
+
+def write_record(page: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response with its payload, or a revisit that names the response it repeats."""
     revisit = refers_to is not None
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if revisit else http + payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
         "WARC-Date": CAPTURED,
         # A line break would end the header.
         "WARC-Target-URI": re.sub(r"[\r\n]", "", url),
@@ -94,7 +102,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
 
     Of pages with equal payloads of at least LEAST_SHARED_BYTES, that with the least
     id is stored as a response and the others as revisits of it.  A null payload
-    counts as empty, a null URL as ''.
+    counts as empty, a null URL as ''.  Repeated rows and ids each get their record.
     """
     spark, folder = pages.sparkSession, _uri(folder)
     html = F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary")
@@ -102,10 +110,11 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     digests = rows.select("page", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("bytes"))
     large = digests.where(F.col("bytes") >= LEAST_SHARED_BYTES)
     shared = large.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    revisits = large.join(shared, "digest").where("page <> first").select(F.col("page").alias("again"), "first").distinct()
+    revisits = large.join(shared, "digest").where("not page <=> first").select(F.col("page").alias("again"), F.col("digest").alias("same"), "first")
     # Written first, so that their true size decides how they are joined.
-    revisits.write.parquet(f"{folder}/revisits")
-    told = rows.join(spark.read.parquet(f"{folder}/revisits"), F.col("page") == F.col("again"), "left")
+    revisits.distinct().write.parquet(f"{folder}/revisits")
+    same = F.col("page").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("same"))
+    told = rows.withColumn("digest", F.sha2("payload", 256)).join(spark.read.parquet(f"{folder}/revisits"), same, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _file_system(folder)
@@ -116,14 +125,13 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
             for batch in batches:
                 lines = []
                 for row in batch.to_pylist():
-                    digest = hashlib.sha256(row["payload"]).hexdigest()
-                    record = write_record(row["page"], row["url"], row["payload"], digest, row["first"])
+                    record = write_record(row["page"], row["url"], row["payload"], row["digest"], row["first"])
                     out.write(record)
                     lines.append({"key": url_key(row["url"]), "page": row["page"], "file": name, "at": at, "size": len(record)})
                     at += len(record)
                 yield pa.RecordBatch.from_pylist(lines, MANIFEST_FIELDS)
 
-    told.select("page", "url", "payload", "first").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    told.select("page", "url", "payload", "digest", "first").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     _write_index(spark, folder)
 
 
@@ -166,7 +174,7 @@ def _write_index(spark: SparkSession, folder: str) -> None:
 class CaptureIndex:
     """Finds captures by binary search in a part's directory, then in one of its blocks."""
 
-    def __init__(self, folder: str, parts: list[tuple[tuple[str, int], str]]):
+    def __init__(self, folder: str, parts: list[tuple[tuple[str, float], str]]):
         self.store, self.path = _file_system(folder)
         self.parts = sorted(parts)
         self.directory, self.block = lru_cache(4)(self._directory), lru_cache(4)(self._block)
@@ -174,30 +182,31 @@ class CaptureIndex:
 
     def _directory(self, part: str) -> list:
         with self.store.open_input_file(f"{self.path}/index/{part}.directory") as f:
-            return [((key, page), at, size) for (key, page), at, size in json.loads(f.read())]
+            return [(_place(key, page), at, size) for (key, page), at, size in json.loads(f.read())]
 
     def _block(self, part: str, at: int, size: int) -> list:
         with self.store.open_input_file(f"{self.path}/index/{part}.blocks") as f:
             f.seek(at)
-            return [((key, page), *where) for key, page, *where in map(json.loads, zlib.decompress(f.read(size)).split(b"\n"))]
+            return [(_place(key, page), *where) for key, page, *where in map(json.loads, zlib.decompress(f.read(size)).split(b"\n"))]
 
-    def find(self, key: str, page: int) -> bytes | None:
-        """The stored record of a page, or none if there is no such capture."""
-        wanted, first = (key, page), lambda entry: entry[0]
+    def find(self, key: str, page: int | None) -> Iterator[bytes]:
+        """The stored records of a page: none, one, or several if it was captured repeatedly."""
+        wanted, first = _place(key, page), lambda entry: entry[0]
         place = bisect.bisect_right(self.parts, wanted, key=first) - 1
         if place < 0:
-            return None
+            return
         part = self.parts[place][1]
         directory = self.directory(part)
-        _, at, size = directory[bisect.bisect_right(directory, wanted, key=first) - 1]
-        lines = self.block(part, at, size)
-        line = bisect.bisect_left(lines, wanted, key=first)
-        if line == len(lines) or lines[line][0] != wanted:
-            return None
-        _, name, begin, length = lines[line]
-        archive = self.archive(name)
-        archive.seek(begin)
-        return archive.read(length)
+        for begins, at, size in directory[max(bisect.bisect_left(directory, wanted, key=first) - 1, 0) :]:
+            if begins > wanted:
+                return
+            lines = self.block(part, at, size)
+            for found, name, begin, length in lines[bisect.bisect_left(lines, wanted, key=first) :]:
+                if found != wanted:
+                    return
+                archive = self.archive(name)
+                archive.seek(begin)
+                yield archive.read(length)
 
 
 def read_archive(wanted: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -205,30 +214,41 @@ def read_archive(wanted: DataFrame, folder: str, id_column: str = "page_id", url
 
     Returns the id, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` and
     `payload`, which is null for a revisit.  The digest is taken anew from a payload
-    that is there.  Pages that the archive lacks give no row.
+    that is there.  Every record of a page gives a row, however often the page is asked
+    for; pages that the archive lacks give none.
     """
     spark, folder = wanted.sparkSession, _uri(folder)
     # One row for each part of the index: as many as the job that wrote it had tasks.
-    parts = [((r.key, r.page), r.part) for r in spark.read.parquet(f"{folder}/parts").collect()]
+    parts = [(_place(r.key, r.page), r.part) for r in spark.read.parquet(f"{folder}/parts").collect()]
 
     def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pages, urls in (batch.columns for batch in batches):
             yield pa.RecordBatch.from_arrays([pa.array(map(url_key, urls.to_pylist()), pa.string()), pages], names=["key", "page"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CaptureIndex(folder, parts)
-        for batch in batches:
-            found = []
-            for key, page in zip(*(c.to_pylist() for c in batch.columns)):
-                if (stored := index.find(key, page)) is None:
-                    continue
+    def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        index, last = CaptureIndex(folder, parts), None
+        for wanted in (w for batch in batches for w in zip(*(c.to_pylist() for c in batch.columns))):
+            if wanted == last:
+                continue
+            last = wanted
+            for stored in index.find(*wanted):
                 headers, size, payload = read_record(stored)
                 original = headers.get("WARC-Refers-To")
                 digest = headers["WARC-Payload-Digest"].removeprefix("sha256:") if original else hashlib.sha256(payload).hexdigest()
                 refers_to = int(original.removeprefix("<urn:page:")[:-1]) if original else None
-                found.append((page, size, digest, headers["WARC-Type"], refers_to, None if original else payload))
-            columns = [pa.array(c, t) for c, t in zip(zip(*found), types)] if found else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                yield wanted[1], size, digest, headers["WARC-Type"], refers_to, None if original else payload
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        held, size = [], 0
+        for capture in captures(batches):
+            held.append(capture)
+            size += len(capture[-1] or b"")
+            if size > BATCH_BYTES or len(held) == BATCH_ROWS:
+                yield as_batch(held)
+                held, size = [], 0
+        if held:
+            yield as_batch(held)
 
     names = [id_column, "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]

@@ -43,9 +43,19 @@ def test_classes_and_links_equal_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {find(i) for i in range(len(texts))}
 
 
+def test_one_stays_where_rows_and_ids_repeat(spark):
+    one, two = " ".join("abcdefghij"), " ".join("klmnopqrst")
+    rows = [(1, one), (1, one), (2, two), (1, two), (3, one), (4, None), (4, None), (None, "x y"), (5, "x y")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, repeated int")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == [("1", one), ("1", two), ("4", "None"), ("None", "x y")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_near_duplicates(docs).count() == 0
+    assert near_duplicates.keep_one_of_each(docs).count() == 0
 
 
 def test_components_of_a_path(spark, tmp_path):

@@ -46,6 +46,20 @@ def test_archive_round_trip(spark, tmp_path, monkeypatch):
         assert got[i].payload == (None if again else raw)
 
 
+def test_archive_of_repeated_and_missing_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 2)
+    a, b = "a" * 100, "b" * 100
+    rows = [(3, "u", a), (3, "u", a), (3, "u", b), (2, "v", b), (None, "u", a), (None, "u", "c" * 100), (None, None, "c" * 100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    web_archive.write_archive(pages, str(tmp_path / "out"))
+    got = web_archive.read_archive(pages, str(tmp_path / "out")).collect()
+    name = {hashlib.sha256(h.encode()).hexdigest(): h[0] for h in (a, b, "c" * 100)}
+    assert sorted((str(r.page_id), name[r.payload_digest], r.record_type, r.refers_to) for r in got) == [
+        ("2", "b", "response", None), ("3", "a", "response", None), ("3", "a", "response", None), ("3", "b", "revisit", 2),
+        ("None", "a", "revisit", 3), ("None", "c", "response", None), ("None", "c", "response", None),
+    ]
+
+
 def test_missing_captures_give_no_row(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string")
     web_archive.write_archive(pages, str(tmp_path / "out"))
@@ -73,3 +87,9 @@ def test_leaks_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 9, False), (1, 9, True)}
     assert {r.doc_id for r in benchmark_leaks.remove_leaks(docs, items).collect()} == {2, 3, 4, 5}
     assert benchmark_leaks.find_leaks(docs, items.where("false")).count() == 0
+
+
+def test_leaks_of_rows_that_share_an_id(spark):
+    docs = spark.createDataFrame([(1, ITEM), (1, "clean"), (None, ITEM), (None, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    assert [r.text for r in benchmark_leaks.remove_leaks(docs, items).collect()] == ["clean", "clean"]
