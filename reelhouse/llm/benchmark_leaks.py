@@ -4,9 +4,9 @@ Texts become templates: numbers, capitalised words and units are replaced by typ
 placeholders, everything else by its lower-case form.  Windows of consecutive template
 words are hashed and joined, so a question with new parameters still meets its
 original.  Where windows meet, the values behind the placeholders are compared: in a
-re-parameterised question each old value turns into one new value throughout, and
-different values stay different.  Chance hits on a common phrase fail that test or
-cover too little of the question.
+re-parameterised question an old value that changes turns into one new value, so windows
+with a value that breaks this rule do not count.  Values that stay need no test.  Chance
+hits on a common phrase fail that test or cover too little of the question.
 """
 
 from __future__ import annotations
@@ -61,11 +61,14 @@ def _windows(words: Column, size: int) -> Column:
     return _once(F.transform(words, lambda w: F.xxhash64(_canonical(w))), of)
 
 
-def _consistent(pairs: Column) -> Column:
-    """Whether each value behind a placeholder stands for exactly one value of the other text."""
-    values = F.array_distinct(pairs)
-    one_way = F.size(F.array_distinct(F.transform(values, lambda p: p["theirs"]))) == F.size(values)
-    return one_way & (F.size(F.array_distinct(F.transform(values, lambda p: p["ours"]))) == F.size(values))
+def _strays(changed: Column) -> Column:
+    """Changed values that do not become what their old value becomes in most places."""
+
+    def is_stray(pair: Column) -> Column:
+        same_old = F.filter(changed, lambda p: p["theirs"] == pair["theirs"])
+        return 2 * F.size(F.filter(same_old, lambda p: p["ours"] == pair["ours"])) <= F.size(same_old)
+
+    return F.filter(changed, is_stray)
 
 
 def find_leaks(
@@ -113,17 +116,25 @@ def find_leaks(
     first, last = F.array_min("met") + 1, F.array_max("met") + window
     theirs = F.slice("item_words", first, last - first + 1)
     ours = F.slice("doc_words", first + F.col("shift"), last - first + 1)
-    slots = F.filter(
+    pairs = F.transform(
         F.arrays_zip(theirs.alias("theirs"), ours.alias("ours")),
-        lambda p: _canonical(p["theirs"]).isin(NUMBER, NAME, UNIT) & (_canonical(p["theirs"]) == _canonical(p["ours"])),
+        lambda p, i: F.struct(p["theirs"], p["ours"], (i + first - 1).alias("at")),
+    )
+    changed = F.filter(
+        pairs,
+        lambda p: (p["theirs"] != p["ours"])
+        & _canonical(p["theirs"]).isin(NUMBER, NAME, UNIT)
+        & (_canonical(p["theirs"]) == _canonical(p["ours"])),
     )
+    fits = lambda at: ~F.exists("strays", lambda p: p["at"].between(at, at + window - 1))
     aligned = (
         hits.join(texts, "doc")
         .join(items, "item")
         .select("doc", "item", "met", "item_words", "shift", _words(F.col("text")).alias("doc_words"))
-        .select("doc", "item", "met", slots.alias("slots"))
-        .where(_consistent(F.col("slots")))
-        .select("doc", "item", "met", F.exists("slots", lambda p: p["theirs"] != p["ours"]).alias("changed"))
+        .select("doc", "item", "met", changed.alias("changed"))
+        .select("doc", "item", "met", "changed", _strays(F.col("changed")).alias("strays"))
+        .select("doc", "item", F.filter("met", fits).alias("met"), (F.size("changed") > 0).alias("changed"))
+        .where(F.size("met") > 0)
     )
     found = aligned.groupBy("doc", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("windows"), F.max("changed").alias("reworded")

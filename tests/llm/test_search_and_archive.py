@@ -93,3 +93,16 @@ def test_leaks_of_rows_that_share_an_id(spark):
     docs = spark.createDataFrame([(1, ITEM), (1, "clean"), (None, ITEM), (None, "clean")], "doc_id long, text string")
     items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
     assert [r.text for r in benchmark_leaks.remove_leaks(docs, items).collect()] == ["clean", "clean"]
+
+
+def found_in(spark, texts, item):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    return {r.doc_id: r.reworded for r in benchmark_leaks.find_leaks(docs, items).collect()}
+
+
+def test_leaks_with_one_edit_or_equal_new_values(spark):
+    item = "Tom buys 3 boxes with 4 pens in each of them, then he gives 6 pens to his sister before Tom goes home."
+    edited = item.replace("before Tom", "before Bob")
+    coinciding = item.replace("3", "5").replace("4", "5")
+    assert found_in(spark, [edited, coinciding], item) == {0: True, 1: True}
