@@ -1,12 +1,12 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts become templates: numbers, capitalised words and units are replaced by typed
-placeholders, everything else by its lower-case form.  Windows of consecutive template
-words are hashed and joined, so a question with new parameters still meets its
-original.  Where windows meet, the values behind the placeholders are compared: in a
-re-parameterised question an old value that changes turns into one new value, so windows
-with a value that breaks this rule do not count.  Values that stay need no test.  Chance
-hits on a common phrase fail that test or cover too little of the question.
+Windows of consecutive words are hashed and joined in two forms.  In lower case they
+meet wherever the words are the same, whatever their case.  As templates, in which
+numbers, capitalised words and units are replaced by typed placeholders, a question with
+new parameters still meets its original.  Where only templates meet, the values behind
+the placeholders are compared: in a re-parameterised question an old value that changes
+turns into one new value, so windows with a value that breaks this rule do not count.
+Chance hits on a common phrase fail that test or cover too little of the question.
 """
 
 from __future__ import annotations
@@ -52,13 +52,21 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _windows(words: Column, size: int) -> Column:
-    """The hash of each window of `size` template words, in order; none for a shorter text."""
+    """Each window of `size` words: its place, its hash in lower case and its hash as a template."""
 
     def of(hashed: Column) -> Column:
-        starts = F.when(F.size(hashed) >= size, F.sequence(F.lit(1), F.size(hashed) - size + 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashed, i, size)))
+        starts = F.when(F.size(hashed["lower"]) >= size, F.sequence(F.lit(0), F.size(hashed["lower"]) - size))
+        one = lambda kind, i: F.xxhash64(F.slice(hashed[kind], i + 1, size)).alias(kind)
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), one("lower", i), one("template", i)))
 
-    return _once(F.transform(words, lambda w: F.xxhash64(_canonical(w))), of)
+    lower = F.transform(words, lambda w: F.xxhash64(F.lower(w)))
+    template = F.transform(words, lambda w: F.xxhash64(_canonical(w)))
+    return _once(F.struct(lower.alias("lower"), template.alias("template")), of)
+
+
+def _forms(lower: Column, template: Column) -> Column:
+    """The hashes under which a window is looked up: without placeholders both are one."""
+    return F.when(lower == template, F.array(lower)).otherwise(F.array(lower, template))
 
 
 def _strays(changed: Column) -> Column:
@@ -84,8 +92,9 @@ def find_leaks(
     """Benchmark items found in documents: one row per document and item.
 
     An item counts as found where at least `least_share` of its windows of `window`
-    template words are met with consistent values.  Returns the two ids, `windows`
-    (how many were met), `share`, and `reworded`, true if any value differs.
+    words are met, in any case or with consistently changed values.  Returns the two
+    ids, `windows` (how many were met), `share`, and `reworded`, true if any of them
+    was met with other values only.
 
     Items of fewer than `window` words prove nothing and are never found; null and
     empty texts are skipped.  Repeated items or documents each get their rows only
@@ -96,24 +105,30 @@ def find_leaks(
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
     items = items.where(F.size("item_words") >= window).dropDuplicates(["item"])
-    plain = lambda i: F.size(
-        F.filter(F.slice("item_words", i, window), lambda w: ~_canonical(w).isin(NUMBER, NAME, UNIT))
+    at, lower, template = (F.col(f"window.{c}") for c in ("at", "lower", "template"))
+    plain = F.size(F.filter(F.slice("item_words", at + 1, window), lambda w: ~_canonical(w).isin(NUMBER, NAME, UNIT)))
+    item_windows = (
+        items.select("item", "item_words", F.explode(_windows(F.col("item_words"), window)).alias("window"))
+        .where(plain >= LEAST_PLAIN * window)
+        .select("item", at.alias("item_at"), F.posexplode(_forms(lower, template)).alias("form", "hash"))
     )
-    item_windows = items.select("item", F.posexplode(_windows(F.col("item_words"), window)).alias("item_at", "hash"), "item_words")
-    item_windows = item_windows.where(plain(F.col("item_at") + 1) >= LEAST_PLAIN * window).select("item", "item_at", "hash")
-
-    doc_windows = texts.select("doc", F.posexplode(_windows(_words(F.col("text")), window)).alias("doc_at", "hash"))
+    doc_windows = texts.select("doc", F.explode(_windows(_words(F.col("text")), window)).alias("window"))
+    doc_windows = doc_windows.select("doc", at.alias("doc_at"), F.explode(_forms(lower, template)).alias("hash"))
     met = (
         doc_windows.join(item_windows, "hash")
         .groupBy("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("met"))
+        .agg(
+            F.collect_set(F.when(F.col("form") == 0, F.col("item_at"))).alias("same"),
+            F.collect_set(F.when(F.col("form") == 1, F.col("item_at"))).alias("alike"),
+        )
     )
     folder = work_dir(spark, "benchmark_leaks")
     met.write.mode("overwrite").parquet(folder)
 
     hits = spark.read.parquet(folder)
-    counts = item_windows.groupBy("item").agg(F.count("*").alias("item_windows"))
-    first, last = F.array_min("met") + 1, F.array_max("met") + window
+    counts = item_windows.where("form = 0").groupBy("item").agg(F.count("*").alias("item_windows"))
+    met = F.array_union("same", "alike")
+    first, last = F.array_min(met) + 1, F.array_max(met) + window
     theirs = F.slice("item_words", first, last - first + 1)
     ours = F.slice("doc_words", first + F.col("shift"), last - first + 1)
     pairs = F.transform(
@@ -122,7 +137,7 @@ def find_leaks(
     )
     changed = F.filter(
         pairs,
-        lambda p: (p["theirs"] != p["ours"])
+        lambda p: (F.lower(p["theirs"]) != F.lower(p["ours"]))
         & _canonical(p["theirs"]).isin(NUMBER, NAME, UNIT)
         & (_canonical(p["theirs"]) == _canonical(p["ours"])),
     )
@@ -130,15 +145,14 @@ def find_leaks(
     aligned = (
         hits.join(texts, "doc")
         .join(items, "item")
-        .select("doc", "item", "met", "item_words", "shift", _words(F.col("text")).alias("doc_words"))
-        .select("doc", "item", "met", changed.alias("changed"))
-        .select("doc", "item", "met", "changed", _strays(F.col("changed")).alias("strays"))
-        .select("doc", "item", F.filter("met", fits).alias("met"), (F.size("changed") > 0).alias("changed"))
-        .where(F.size("met") > 0)
-    )
-    found = aligned.groupBy("doc", "item").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("windows"), F.max("changed").alias("reworded")
+        .select("doc", "item", "same", "alike", "item_words", "shift", _words(F.col("text")).alias("doc_words"))
+        .select("doc", "item", "same", "alike", changed.alias("changed"))
+        .select("doc", "item", "same", "alike", _strays(F.col("changed")).alias("strays"))
+        .select("doc", "item", "same", F.array_union("same", F.filter("alike", fits)).alias("met"))
     )
+    places = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))
+    found = aligned.groupBy("doc", "item").agg(places("met").alias("met"), places("same").alias("same"))
+    found = found.select("doc", "item", F.size("met").alias("windows"), (F.size("met") > F.size("same")).alias("reworded"))
     share = F.col("windows") / F.col("item_windows")
     return (
         found.join(counts, "item")

@@ -106,3 +106,8 @@ def test_leaks_with_one_edit_or_equal_new_values(spark):
     edited = item.replace("before Tom", "before Bob")
     coinciding = item.replace("3", "5").replace("4", "5")
     assert found_in(spark, [edited, coinciding], item) == {0: True, 1: True}
+
+
+def test_leaks_in_other_case(spark):
+    item = "Anna Lind asked Karl Berg whether Rome or Oslo has more Sunny days, and Karl Berg said that Rome has."
+    assert found_in(spark, [item.lower(), item.upper(), item.title()], item) == dict.fromkeys(range(3), False)
