@@ -27,7 +27,14 @@ UNITS = (
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks",
     "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees",
 )
-# Placeholders alone say nothing: a window needs this share of plain words.
+# Capitalised where they begin a question, but never names.
+QUESTION_WORDS = (
+    "what", "which", "who", "whom", "whose", "when", "where", "why", "how", "is", "are", "was", "were", "do", "does", "did",
+    "wer", "wen", "wem", "wie", "wo", "wann", "warum", "welche", "welcher", "welches", "ist", "sind",
+    "qué", "quién", "cuál", "cuándo", "cuánto", "cuántos", "cuántas", "cómo", "dónde",
+    "que", "quoi", "qui", "quel", "quelle", "quels", "quelles", "quand", "où", "comment", "combien", "pourquoi",
+)
+# Placeholders alone say nothing: a template needs this share of a window in plain words.
 LEAST_PLAIN = 0.5
 
 
@@ -40,7 +47,7 @@ def _canonical(word: Column) -> Column:
     low = F.lower(word)
     return (
         F.when(word.between("0", "9~"), NUMBER)
-        .when((low != word) & (F.upper(word) != word), NAME)
+        .when((low != word) & (F.upper(word) != word) & ~low.isin(*QUESTION_WORDS), NAME)
         .when(low.isin(*UNITS), UNIT)
         .otherwise(low)
     )
@@ -51,13 +58,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Each window of `size` words: its place, its hash in lower case and its hash as a template."""
+def _windows(words: Column, sizes: Column) -> Column:
+    """Each window of the given sizes: its place, its hash in lower case and its hash as a template."""
 
     def of(hashed: Column) -> Column:
-        starts = F.when(F.size(hashed["lower"]) >= size, F.sequence(F.lit(0), F.size(hashed["lower"]) - size))
-        one = lambda kind, i: F.xxhash64(F.slice(hashed[kind], i + 1, size)).alias(kind)
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), one("lower", i), one("template", i)))
+        count = F.size(hashed["lower"])
+
+        def of_size(size: Column) -> Column:
+            one = lambda kind, i: F.xxhash64(F.slice(hashed[kind], i + 1, size)).alias(kind)
+            return F.transform(
+                F.sequence(F.lit(0), count - size), lambda i: F.struct(i.alias("at"), one("lower", i), one("template", i))
+            )
+
+        return F.flatten(F.transform(F.filter(sizes, lambda size: size <= count), of_size))
 
     lower = F.transform(words, lambda w: F.xxhash64(F.lower(w)))
     template = F.transform(words, lambda w: F.xxhash64(_canonical(w)))
@@ -96,23 +109,27 @@ def find_leaks(
     ids, `windows` (how many were met), `share`, and `reworded`, true if any of them
     was met with other values only.
 
-    Items of fewer than `window` words prove nothing and are never found; null and
-    empty texts are skipped.  Repeated items or documents each get their rows only
+    An item of fewer than `window` words is one window.  Windows with too few plain
+    words are met only by the same values, and `share` leaves them out where that makes
+    it higher, as in copies with other values.  Texts without words are skipped.  Repeated items or documents each get their rows only
     once.  The hits are written to the session's shared checkpoint folder before the
     texts are read a second time, for the documents with hits only.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
-    items = items.where(F.size("item_words") >= window).dropDuplicates(["item"])
+    items = items.where(F.size("item_words") > 0).dropDuplicates(["item"])
+    items = items.withColumn("size", F.least(F.size("item_words"), F.lit(window)))
+    sizes = F.array(*(F.lit(r["size"]) for r in items.select("size").distinct().collect())).cast("array<int>")
     at, lower, template = (F.col(f"window.{c}") for c in ("at", "lower", "template"))
-    plain = F.size(F.filter(F.slice("item_words", at + 1, window), lambda w: ~_canonical(w).isin(NUMBER, NAME, UNIT)))
+    plain = F.size(F.filter(F.slice("item_words", at + 1, F.col("size")), lambda w: ~_canonical(w).isin(NUMBER, NAME, UNIT)))
     item_windows = (
-        items.select("item", "item_words", F.explode(_windows(F.col("item_words"), window)).alias("window"))
-        .where(plain >= LEAST_PLAIN * window)
-        .select("item", at.alias("item_at"), F.posexplode(_forms(lower, template)).alias("form", "hash"))
+        items.select("item", "item_words", "size", F.explode(_windows(F.col("item_words"), F.array("size"))).alias("window"))
+        .select("item", at.alias("item_at"), (plain >= LEAST_PLAIN * window).alias("telling"), lower, template)
+        .select("item", "item_at", "telling", F.posexplode(_forms(F.col("lower"), F.col("template"))).alias("form", "hash"))
+        .where("telling or form = 0")
     )
-    doc_windows = texts.select("doc", F.explode(_windows(_words(F.col("text")), window)).alias("window"))
+    doc_windows = texts.select("doc", F.explode(_windows(_words(F.col("text")), sizes)).alias("window"))
     doc_windows = doc_windows.select("doc", at.alias("doc_at"), F.explode(_forms(lower, template)).alias("hash"))
     met = (
         doc_windows.join(item_windows, "hash")
@@ -126,9 +143,11 @@ def find_leaks(
     met.write.mode("overwrite").parquet(folder)
 
     hits = spark.read.parquet(folder)
-    counts = item_windows.where("form = 0").groupBy("item").agg(F.count("*").alias("item_windows"))
+    counts = item_windows.where("form = 0").groupBy("item").agg(
+        F.count("*").alias("item_windows"), F.collect_list(F.when(~F.col("telling"), F.col("item_at"))).alias("values_only")
+    )
     met = F.array_union("same", "alike")
-    first, last = F.array_min(met) + 1, F.array_max(met) + window
+    first, last = F.array_min(met) + 1, F.array_max(met) + F.col("size")
     theirs = F.slice("item_words", first, last - first + 1)
     ours = F.slice("doc_words", first + F.col("shift"), last - first + 1)
     pairs = F.transform(
@@ -141,25 +160,29 @@ def find_leaks(
         & _canonical(p["theirs"]).isin(NUMBER, NAME, UNIT)
         & (_canonical(p["theirs"]) == _canonical(p["ours"])),
     )
-    fits = lambda at: ~F.exists("strays", lambda p: p["at"].between(at, at + window - 1))
+    fits = lambda at: ~F.exists("strays", lambda p: p["at"].between(at, at + F.col("size") - 1))
     aligned = (
         hits.join(texts, "doc")
         .join(items, "item")
-        .select("doc", "item", "same", "alike", "item_words", "shift", _words(F.col("text")).alias("doc_words"))
-        .select("doc", "item", "same", "alike", changed.alias("changed"))
-        .select("doc", "item", "same", "alike", _strays(F.col("changed")).alias("strays"))
+        .select("doc", "item", "same", "alike", "size", "item_words", "shift", _words(F.col("text")).alias("doc_words"))
+        .select("doc", "item", "same", "alike", "size", changed.alias("changed"))
+        .select("doc", "item", "same", "alike", "size", _strays(F.col("changed")).alias("strays"))
         .select("doc", "item", "same", F.array_union("same", F.filter("alike", fits)).alias("met"))
     )
     places = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))
     found = aligned.groupBy("doc", "item").agg(places("met").alias("met"), places("same").alias("same"))
-    found = found.select("doc", "item", F.size("met").alias("windows"), (F.size("met") > F.size("same")).alias("reworded"))
-    share = F.col("windows") / F.col("item_windows")
+    telling = F.size(F.array_except("met", "values_only"))
+    share = F.greatest(
+        F.size("met") / F.col("item_windows"), F.try_divide(telling, F.col("item_windows") - F.size("values_only"))
+    )
     return (
-        found.join(counts, "item")
+        found.where(F.size("met") > 0)
+        .join(counts, "item")
         .where(share >= least_share)
         .select(
             F.col("doc").alias(id_column), F.col("item").alias(item_column),
-            "windows", F.round(share, 4).alias("share"), "reworded",
+            F.size("met").alias("windows"), F.round(share, 4).alias("share"),
+            (F.size("met") > F.size("same")).alias("reworded"),
         )
     )
 

@@ -111,3 +111,13 @@ def test_leaks_with_one_edit_or_equal_new_values(spark):
 def test_leaks_in_other_case(spark):
     item = "Anna Lind asked Karl Berg whether Rome or Oslo has more Sunny days, and Karl Berg said that Rome has."
     assert found_in(spark, [item.lower(), item.upper(), item.title()], item) == dict.fromkeys(range(3), False)
+
+
+def test_leaks_of_short_questions(spark):
+    texts = ["Quiz: what is the capital of France?", "What is the capital of Spain?", "Paris is the capital of France."]
+    assert found_in(spark, texts, "What is the capital of France?") == {0: False, 1: True}
+
+
+def test_leaks_of_questions_made_of_values(spark):
+    item = "Add 12, 7, 31, 5, 18, 44 and 9, then 3, 26, 8 and 15."
+    assert found_in(spark, [f"Exercise: {item}", item.replace("1", "2").replace("4", "6")], item) == {0: False}
