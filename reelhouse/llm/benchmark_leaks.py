@@ -112,12 +112,12 @@ def find_leaks(
     An item of fewer than `window` words is one window.  Windows with too few plain
     words are met only by the same values, and `share` leaves them out where that makes
     it higher, as in copies with other values.  Texts without words are skipped.  Repeated items or documents each get their rows only
-    once.  The hits are written to the session's shared checkpoint folder before the
+    once; those that share only the id, or have none, are told apart by their texts.  The hits are written to the session's shared checkpoint folder before the
     texts are read a second time, for the documents with hits only.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
+    texts = docs.select(row_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    items = benchmark.select(row_key(item_column, item_text_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
     items = items.where(F.size("item_words") > 0).dropDuplicates(["item"])
     items = items.withColumn("size", F.least(F.size("item_words"), F.lit(window)))
     sizes = F.array(*(F.lit(r["size"]) for r in items.select("size").distinct().collect())).cast("array<int>")
@@ -180,7 +180,7 @@ def find_leaks(
         .join(counts, "item")
         .where(share >= least_share)
         .select(
-            F.col("doc").alias(id_column), F.col("item").alias(item_column),
+            F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column),
             F.size("met").alias("windows"), F.round(share, 4).alias("share"),
             (F.size("met") > F.size("same")).alias("reworded"),
         )

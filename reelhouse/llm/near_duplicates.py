@@ -269,11 +269,12 @@ def find_near_duplicates(
             "sketch": [row.tobytes() if n else None for row, n in zip(sketch, sizes)],
         }
 
-    prints = save(map_texts(docs, id_column, text_column, fingerprints, "set_id long, size long, sketch binary"))
+    keyed = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).cast("string").alias("text"))
+    prints = save(map_texts(keyed, "key", "text", fingerprints, "set_id long, size long, sketch binary"))
     sets = save(
         prints.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"), F.max("size").alias("size"), F.max("sketch").alias("sketch"))
+        .agg(F.min("key.id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.max("size").alias("size"), F.max("sketch").alias("sketch"))
     )
     needed = least_matches(threshold)
 
@@ -289,9 +290,8 @@ def find_near_duplicates(
     sized = clusters.join(sets, clusters["node"] == sets["set_id"]).drop("node")
     totals = sized.groupBy("component").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
     members = save(sized.join(totals, "component"))
-    texts = docs.select(F.col(id_column).alias("first_id"), F.col(text_column).cast("string").alias("text"))
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-    cells = _in_cells(members.join(texts, "first_id"), "component", blocks)
+    cells = _in_cells(members.join(keyed, "key"), "component", blocks)
     verified = save(sorted_cells(cells, "copies", "text").mapInArrow(_verify(needed, threshold), "a long, b long, links long"))
 
     classes = connected_components(verified, save)
@@ -301,7 +301,7 @@ def find_near_duplicates(
     least = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
     known = save(named.join(least, "component").select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return prints.join(known, "set_id", "left").select(
-        F.col(id_column), F.coalesce("class_id", id_column).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        F.col("key.id").alias(id_column), F.coalesce("class_id", "key.id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 

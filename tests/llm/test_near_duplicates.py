@@ -52,6 +52,13 @@ def test_one_stays_where_rows_and_ids_repeat(spark):
     assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == [("1", one), ("1", two), ("4", "None"), ("None", "x y")]
 
 
+def test_texts_without_ids_are_linked(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(None, " ".join(words)), (7, " ".join(words[:-1])), (7, "else")], "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), r.class_id, r.n_links) for r in found) == [("7", 7, 0), ("7", 7, 1), ("None", 7, 1)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_near_duplicates(docs).count() == 0

@@ -93,6 +93,11 @@ def test_leaks_of_rows_that_share_an_id(spark):
     docs = spark.createDataFrame([(1, ITEM), (1, "clean"), (None, ITEM), (None, "clean")], "doc_id long, text string")
     items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
     assert [r.text for r in benchmark_leaks.remove_leaks(docs, items).collect()] == ["clean", "clean"]
+    other = "Which of these two rivers flows through more countries on its way to the sea?"
+    items = spark.createDataFrame([(9, "never asked anywhere"), (9, ITEM), (None, other)], "item_id long, text string")
+    docs = docs.union(spark.createDataFrame([(2, other)], docs.schema))
+    found = benchmark_leaks.find_leaks(docs, items).collect()
+    assert sorted((str(r.doc_id), str(r.item_id)) for r in found) == [("1", "9"), ("2", "None"), ("None", "9")]
 
 
 def found_in(spark, texts, item):
