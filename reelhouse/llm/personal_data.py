@@ -21,6 +21,13 @@ from pyspark.sql import functions as F
 KEEP_SCORE = 0.5
 CONTEXT_CHARS = 40
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# How many characters a bank account number has in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|CZ|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
@@ -50,6 +57,19 @@ def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.regexp_replace(part, "^0+", "").rlike(small))
 
 
+def _bank_account() -> str:
+    """An account number of its country's length, so that a word after it stays outside, or else of any."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    whole = "(?:" + "|".join(of_length(*entry) for entry in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:(?!\x20{whole})\x20?[A-Z0-9]{{4}}){{2,7}}+(?:(?!\x20{whole})\x20?[A-Z0-9]{{1,3}})?+(?![A-Za-z0-9])"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{whole}|{other})"
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -85,7 +105,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        _bank_account(),
         _is_bank_account, 0.9, "iban|account|bank|konto|compte|cuenta",
     ),
     Kind(

@@ -51,6 +51,18 @@ def test_checksums_and_context(spark):
     assert kinds == ["iban", "ssn"]
 
 
+def test_bank_accounts_end_before_the_next_word(spark):
+    texts = [
+        "IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "BE68 5390 0754 7034 BIC X", "BE68539007547034 2024",
+        "REF AB12 CODE 3456 BE68 5390 0754 7034 EUR", "DE89 3704 0044 0532 0130 00 OK",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(len(texts))] == [
+        "IBAN [IBAN] BIC CAIXESBB", "[IBAN] BIC X", "[IBAN] 2024", "REF AB12 CODE 3456 [IBAN] EUR", "[IBAN] OK",
+    ]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.com or +49 30 1234567."), (1, "mail a@b.com or +49 30 1234567."), (2, None), (3, "nothing")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
