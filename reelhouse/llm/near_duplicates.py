@@ -243,7 +243,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """The class of near duplicates of every document, and its number of links.
 
-    Words are runs of letters and digits, in lower case.  Two documents are linked if
+    Words are runs of letters and digits, in lower case; in scripts without blanks
+    between words, such as Chinese, each character is one.  Two documents are linked if
     their shingle sets have a Jaccard similarity of at least `threshold`; a class holds
     all that are connected by links and is named by its least id.  Returns the id,
     `class_id` and `n_links`, a row for every row given.

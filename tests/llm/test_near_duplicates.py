@@ -59,6 +59,16 @@ def test_texts_without_ids_are_linked(spark):
     assert sorted((str(r.doc_id), r.class_id, r.n_links) for r in found) == [("7", 7, 0), ("7", 7, 1), ("None", 7, 1)]
 
 
+def test_near_copies_beyond_ascii(spark):
+    rng = random.Random(6)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) + "，" * (i % 9 == 8) for i in range(200))
+    dashed = "\u2014".join(f"é{i}" for i in range(30))
+    texts = [chinese, chinese[:-3] + "。", dashed, dashed.replace("\u2014", "\u00a0\u201c"), "，。"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {0: (0, 1), 1: (0, 1), 2: (2, 1), 3: (2, 1), 4: (4, 0)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_near_duplicates(docs).count() == 0
