@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import benchmark_leaks, byte_bpe, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity, vector_search, web_archive
+from reelhouse.llm import benchmark_leaks, byte_bpe, exact_copies, language_id, near_duplicates, personal_data, quality, samples, token_counts, toxicity, vector_search, web_archive
 from reelhouse.session import work_dir
 
 
@@ -78,6 +78,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
 
 
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies of another one, blanks aside, and which copy stays."""
+    return exact_copies.find_exact_copies(_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, searched among all."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
