@@ -20,6 +20,11 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column).cast("string")).alias("text"))
 
 
+def kept_whole(docs: DataFrame) -> Column:
+    """All columns of a table as one, so that none can clash with those added to it."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def cut(batch: pa.RecordBatch, text_column: int, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in consecutive slices of about `chunk_bytes` of text each."""
     sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()

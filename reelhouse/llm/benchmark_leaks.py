@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import row_key
+from reelhouse.llm.batches import kept_whole, row_key
 from reelhouse.session import work_dir
 
 WORD = r"[0-9]++(?:[.,][0-9]++)*+|[\p{L}\p{M}]++"
@@ -195,9 +195,10 @@ def remove_leaks(
     Takes the options of `find_leaks`.  Rows with one id but different texts are judged
     one by one.
     """
-    keyed = docs.withColumn("_key", row_key(id_column, text_column))
-    leaks = find_leaks(keyed, benchmark, id_column="_key", text_column=text_column, **options)
+    keyed = docs.select(row_key(id_column, text_column).alias("key"), kept_whole(docs).alias("row"))
+    texts = keyed.select("key", F.col("row").getField(text_column).alias("text"))
+    leaks = find_leaks(texts, benchmark, id_column="key", text_column="text", **options)
     # Written first, so that their true size decides how they are joined.
     path = work_dir(docs.sparkSession, "benchmark_leaks") + "/leaked"
-    leaks.select(F.col("_key").alias("_leaked")).distinct().write.parquet(path)
-    return keyed.join(docs.sparkSession.read.parquet(path), F.col("_key") == F.col("_leaked"), "left_anti").drop("_key")
+    leaks.select("key").distinct().write.parquet(path)
+    return keyed.join(docs.sparkSession.read.parquet(path), "key", "left_anti").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import map_texts
-from reelhouse.llm.samples import labelled_texts
+from reelhouse.llm.samples import LONGEST_TEXT, labelled_texts
 
 # Letters of one word; longer runs, as in scripts without blanks, are scored in parts.
 WORD = regex.compile(r"\p{L}{1,20}")
@@ -140,15 +140,16 @@ def identify_languages(
     per_language: int = 400,
     id_column: str = "doc_id",
     text_column: str = "text",
+    longest: int = LONGEST_TEXT,
 ) -> DataFrame:
     """The likeliest language of every whole text, with its probability.
 
     `labels` holds ids and `label`, the known languages to learn from; at most
-    `per_language` texts of each are used.  Returns the id, `lang_pred` and `score`.
+    `per_language` texts of each, of up to `longest` characters, are used.  Returns the id, `lang_pred` and `score`.
     A text that is null or has no letter gets 'und' with score 0, and so does every
     text if nothing is labelled.
     """
-    sample = labelled_texts(docs, labels, per_language, id_column, text_column)
+    sample = labelled_texts(docs, labels, per_language, id_column, text_column, longest)
     if not sample:
         undetermined = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
         return docs.select(F.col(id_column), *undetermined)

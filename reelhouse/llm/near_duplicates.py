@@ -23,11 +23,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import word_arrays
-from reelhouse.llm.batches import map_texts, row_key
+from reelhouse.llm.batches import kept_whole, map_texts, row_key
 from reelhouse.llm.components import connected_components
 from reelhouse.session import work_dir
 
@@ -238,28 +238,20 @@ def _in_cells(members: DataFrame, group: str, blocks: Column) -> DataFrame:
     return paired.withColumn("mixed", F.col("block") != F.col("other")).withColumn("cell", F.xxhash64(group, low, high))
 
 
-def find_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The class of near duplicates of every document, and its number of links.
-
-    Words are runs of letters and digits, in lower case; in scripts without blanks
-    between words, such as Chinese, each character is one.  Two documents are linked if
-    their shingle sets have a Jaccard similarity of at least `threshold`; a class holds
-    all that are connected by links and is named by its least id.  Returns the id,
-    `class_id` and `n_links`, a row for every row given.
-
-    Exact copies are linked with each other and with each other's partners.  A text
-    that is null or without words is linked with nothing and a class of its own.
-    Intermediate tables are written to the session's shared checkpoint folder.
-    """
-    spark = docs.sparkSession
+def _store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """Writes tables to a folder of their own in the shared checkpoint folder, and reads them again."""
     folder, written = work_dir(spark, "near_duplicates"), iter(range(1000))
 
-    def save(table: DataFrame) -> DataFrame:
+    def save(table: DataFrame, *parted_by: str) -> DataFrame:
         path = f"{folder}/{next(written)}"
-        table.write.parquet(path)
-        return spark.read.parquet(path)
+        table.write.partitionBy(*parted_by).parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    return save
+
+
+def _candidates(texts: DataFrame, threshold: float, save: Callable) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprints by `key`, their distinct sets, and those sets that may have near copies."""
 
     def fingerprints(texts: list[str | None]) -> dict:
         shingles, bounds = shingle_sets([t or "" for t in texts])
@@ -270,37 +262,67 @@ def find_near_duplicates(
             "sketch": [row.tobytes() if n else None for row, n in zip(sketch, sizes)],
         }
 
-    keyed = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).cast("string").alias("text"))
-    prints = save(map_texts(keyed, "key", "text", fingerprints, "set_id long, size long, sketch binary"))
+    prints = save(map_texts(texts, "key", "text", fingerprints, "set_id long, size long, sketch binary"))
     sets = save(
         prints.where("set_id is not null")
         .groupBy("set_id")
         .agg(F.min("key.id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.max("size").alias("size"), F.max("sketch").alias("sketch"))
     )
-    needed = least_matches(threshold)
-
     band = lambda i: F.xxhash64(F.substr("sketch", i * (4 * BAND_VALUES) + 1, F.lit(4 * BAND_VALUES)), i)
     bands = sets.select("set_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
     full = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     meeting = bands.join(full, "band").join(sets.select("set_id", "sketch"), "set_id")
-    cells = _in_cells(meeting, "band", F.ceil(F.col("members") / BLOCK_SETS))
-    sorted_cells = lambda rows, *columns: rows.select("cell", "mixed", "block", "set_id", "sketch", *columns).repartition("cell").sortWithinPartitions("cell")
-    near = sorted_cells(cells).mapInArrow(_connect_likely(needed), "a long, b long")
-    clusters = save(connected_components(near, save))
+    cells = _sorted_cells(_in_cells(meeting, "band", F.ceil(F.col("members") / BLOCK_SETS)))
+    clusters = save(connected_components(cells.mapInArrow(_connect_likely(least_matches(threshold)), "a long, b long"), save))
 
     sized = clusters.join(sets, clusters["node"] == sets["set_id"]).drop("node")
     totals = sized.groupBy("component").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
-    members = save(sized.join(totals, "component"))
+    return prints, sets, save(sized.join(totals, "component"))
+
+
+def _sorted_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select("cell", "mixed", "block", "set_id", "sketch", *columns).repartition("cell").sortWithinPartitions("cell")
+
+
+def _classes(sets: DataFrame, members: DataFrame, texts: DataFrame, threshold: float, save: Callable) -> DataFrame:
+    """The class of each set and its number of links, verified on the texts of the members."""
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-    cells = _in_cells(members.join(keyed, "key"), "component", blocks)
-    verified = save(sorted_cells(cells, "copies", "text").mapInArrow(_verify(needed, threshold), "a long, b long, links long"))
+    cells = _sorted_cells(_in_cells(members.join(texts, "key"), "component", blocks), "copies", "text")
+    verified = save(cells.mapInArrow(_verify(least_matches(threshold), threshold), "a long, b long, links long"))
 
     classes = connected_components(verified, save)
     links = verified.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     named = sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
     named = named.select("set_id", "first_id", "copies", "links", F.coalesce("component", "set_id").alias("component"))
     least = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = save(named.join(least, "component").select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return save(named.join(least, "component").select("set_id", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+
+
+def _parted(rows: DataFrame, doubts: DataFrame) -> DataFrame:
+    """The rows, marked as doubtful where their key is one of the `doubts`; they move once at most."""
+    marked = rows.join(doubts.withColumn("doubtful", F.lit(True)), "key", "left")
+    return marked.select("key", "row", F.coalesce("doubtful", F.lit(False)).alias("doubtful"))
+
+
+def find_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The class of near duplicates of every document, and its number of links.
+
+    Words are runs of letters and digits, in lower case; in scripts without blanks
+    between words, such as Chinese, each character is one.  Two documents are linked if
+    their shingle sets have a Jaccard similarity of at least `threshold`; a class holds
+    all that are connected by links and is named by its least id.  Returns the id,
+    `class_id` and `n_links`, a row for every row given.
+
+    Exact copies are linked with each other and with each other's partners.  A text
+    that is null or without words is linked with nothing and a class of its own.
+    Intermediate tables are written to the session's shared checkpoint folder.
+    """
+    save = _store(docs.sparkSession)
+    texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).cast("string").alias("text"))
+    prints, sets, members = _candidates(texts, threshold, save)
+    known = _classes(sets, members, texts, threshold, save)
     return prints.join(known, "set_id", "left").select(
         F.col("key.id").alias(id_column), F.coalesce("class_id", "key.id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
@@ -311,17 +333,23 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, id_column: str = "
 
     Of rows that repeat both id and text one stays.  Rows that share only the id are
     documents of their own, and a null id comes before all others.
+
+    Only documents that may have a copy are in doubt.  All are written once, parted by
+    that, so later steps read and move the texts in doubt alone.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "near_duplicates")
-    keyed = docs.withColumn("_key", row_key(id_column, text_column))
-    classes = find_near_duplicates(keyed, threshold, "_key", text_column)
-    first = F.col("class_id") == F.col("_key")
-    told = classes.groupBy("_key", first.alias("repeated")).agg(F.count("*").alias("n")).where("n > 1 or not repeated")
-    told = told.select(F.col("_key").alias("_told"), "repeated")
-    # Written first, so that the true size of each part decides how it is joined.
-    told.write.partitionBy("repeated").parquet(f"{folder}/told")
-    told = spark.read.schema(told.schema).parquet(f"{folder}/told")
-    same = F.col("_key") == F.col("_told")
-    once = keyed.join(told, same, "left_anti")
-    return once.union(keyed.join(told.where("repeated"), same, "left_semi").dropDuplicates(["_key"])).drop("_key")
+    save = _store(docs.sparkSession)
+    key = row_key(id_column, text_column)
+    rows = docs.select(key.alias("key"), kept_whole(docs).alias("row"))
+    text = F.col("row").getField(text_column).cast("string").alias("text")
+    prints, sets, members = _candidates(rows.select("key", text), threshold, save)
+    shared = sets.where("copies > 1").select("set_id").union(members.select("set_id")).distinct()
+    wordless = prints.where("set_id is null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    doubts = prints.join(shared, "set_id", "left_semi").select("key").union(wordless.select("key")).distinct()
+    parted = save(_parted(rows, save(doubts)), "doubtful")
+
+    doubtful = parted.where("doubtful")
+    known = _classes(sets, members, doubtful.select("key", text), threshold, save)
+    first = sets.join(known, "set_id").groupBy("component").agg(F.min("key").alias("key"))
+    stay = save(first.select("key").union(wordless.select("key")))
+    kept = doubtful.join(stay, "key", "left_semi").dropDuplicates(["key"])
+    return parted.where("not doubtful").select("row.*").union(kept.select("row.*"))

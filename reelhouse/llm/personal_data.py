@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import kept_whole
+
 KEEP_SCORE = 0.5
 CONTEXT_CHARS = 40
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -150,18 +152,19 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Offsets count code points from 0, the end is exclusive.  Spans are ordered by
     kind, then start; spans of different kinds may overlap.  A null or empty text
-    has none.  All other columns and repeated rows stay.
+    has none.  Repeated rows stay, as do all columns but one of the name `personal_data`.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    text = F.col("text")
+    rows = docs.select(kept_whole(docs).alias("row"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
 
     def matches(kind: Kind) -> Column:
         found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
         none = F.array().cast("array<string>")
         return F.when(F.contains(text, F.lit(kind.marker)), found).otherwise(none) if kind.marker else found
 
-    held = docs.select("*", *(matches(k).alias(f"_found_{k.name}") for k in KINDS))
-    spans = F.concat(*(_spans(k, text, F.col(f"_found_{k.name}")) for k in KINDS))
-    return held.select(*(F.col(f"`{c}`") for c in docs.columns if c != "personal_data"), spans.alias("personal_data"))
+    held = rows.select("row", "text", *(matches(k).alias(k.name) for k in KINDS))
+    spans = F.concat(*(_spans(k, text, F.col(k.name)) for k in KINDS))
+    return held.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "personal_data"), spans.alias("personal_data"))
 
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -179,9 +182,9 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         return F.when((F.size(done) > 0) & (span["start"] < F.get(done, F.size(done) - 1)["end"]),
                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
 
-    found = find_personal_data(docs, text_column)
+    found = find_personal_data(docs.select(kept_whole(docs).alias("row"), F.col(text_column).alias("text")), "text")
     merged = found.withColumn("personal_data", F.aggregate(kinds, F.array().cast(joined_type), join))
-    text, spans = F.col(text_column), F.col("personal_data")
+    text, spans = F.col("text"), F.col("personal_data")
 
     def cut(span: Column, i: Column) -> Column:
         begin = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0)
@@ -189,7 +192,7 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     rest = F.substr(text, F.element_at(spans, -1)["end"] + 1)
     masked = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, cut), ""), rest)).otherwise(text)
-    return merged.select(*(masked.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "personal_data"))
+    return merged.select(*((masked if c == text_column else F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def personal_data_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

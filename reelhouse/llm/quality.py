@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from reelhouse.llm import word_arrays
 from reelhouse.llm.batches import filter_texts, map_texts
 from reelhouse.llm.gradient import Adam
-from reelhouse.llm.samples import labelled_texts
+from reelhouse.llm.samples import LONGEST_TEXT, labelled_texts
 
 PASSAGE_WORDS = 64
 ACCEPT_FROM = 0.7
@@ -135,19 +135,20 @@ def scores(model: AttentionModel | None, texts: list[str | None]) -> np.ndarray:
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
-    per_label: int = 1000,
+    per_label: int = 1500,
     accept_from: float = ACCEPT_FROM,
     id_column: str = "doc_id",
     text_column: str = "text",
+    longest: int = LONGEST_TEXT,
 ) -> DataFrame:
     """The quality of every whole text, learned from labelled documents.
 
     `labels` holds ids and `label`, 1 for good and 0 for bad; at most `per_label`
-    texts of each are used.  Returns the id, `score` from 0 to 1 and `predicted`, 1
+    texts of each, of up to `longest` characters, are used.  Returns the id, `score` from 0 to 1 and `predicted`, 1
     from `accept_from` on.  A null or empty text scores 0.  Without examples of both
     labels nothing can be told apart, and every other text scores 1.
     """
-    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column))
+    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column, longest))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(texts: list[str | None]) -> dict:
@@ -160,12 +161,13 @@ def score_quality(
 def keep_good(
     docs: DataFrame,
     labels: DataFrame,
-    per_label: int = 1000,
+    per_label: int = 1500,
     accept_from: float = ACCEPT_FROM,
     id_column: str = "doc_id",
     text_column: str = "text",
+    longest: int = LONGEST_TEXT,
 ) -> DataFrame:
     """The documents that `score_quality` accepts, with all their columns."""
-    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column))
+    model = fit(labelled_texts(docs, labels, per_label, id_column, text_column, longest))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return filter_texts(docs, text_column, lambda texts: scores(shared.value, texts) >= accept_from)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from reelhouse.llm import word_arrays
 from reelhouse.llm.batches import map_texts
 from reelhouse.llm.gradient import Adam
-from reelhouse.llm.samples import labelled_texts
+from reelhouse.llm.samples import LONGEST_TEXT, labelled_texts
 
 WORD = re.compile(r"[^\W_]{1,40}")
 WINDOW, STRIDE = 32, 16
@@ -249,16 +249,17 @@ def fit(sample: list[tuple[str, int]], rounds: int = 8, steps: int = 20, batch:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, per_label: int = 800, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, per_label: int = 800, id_column: str = "doc_id", text_column: str = "text",
+    longest: int = LONGEST_TEXT,
 ) -> DataFrame:
     """The toxicity of every whole text, learned from labelled documents.
 
     `labels` holds ids and `label`, 1 for toxic and 0 for clean; at most `per_label`
-    texts of each are used.  Returns the id, `score` from 0 to 1 and `predicted`, 1
+    texts of each, of up to `longest` characters, are used.  Returns the id, `score` from 0 to 1 and `predicted`, 1
     from a score of 0.5 on.  A text that is null or without words scores 0, as does
     every text if the labels hold only one kind.
     """
-    sample = [(t, int(label)) for t, label in labelled_texts(docs, labels, per_label, id_column, text_column) if label in (0, 1)]
+    sample = [(t, int(label)) for t, label in labelled_texts(docs, labels, per_label, id_column, text_column, longest) if label in (0, 1)]
     sample = [(t, label) for t, label in sample if WORD.search(t)]
     model = fit(sample) if len({label for _, label in sample}) == 2 else None
     shared = docs.sparkSession.sparkContext.broadcast(model)

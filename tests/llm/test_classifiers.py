@@ -65,6 +65,18 @@ def test_classifiers_without_labels(spark):
     assert {r.lang_pred for r in found.collect()} == {"und"}
 
 
+def test_samples_take_the_least_hashes_of_texts_short_enough(spark):
+    rows = [(i, "x" * (i % 40), "common" if i % 9 else "rare") for i in range(3000)]
+    docs = spark.createDataFrame(rows + rows[:50] + [(None, "x", "rare"), (4000, None, "rare"), (4001, "x", None)], "doc_id long, text string, label string")
+    hashed = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    got = samples.labelled_texts(docs, docs.select("doc_id", "label"), 500, longest=30)
+    for label, most in (("common", 500), ("rare", 500)):
+        fit = sorted((i for i, t, name in rows if name == label and 1 <= len(t) <= 30), key=hashed.get)[:most]
+        assert sorted(len(t) for t, name in got if name == label) == sorted(i % 40 for i in fit)
+    with pytest.raises(ValueError, match="longer than 5"):
+        samples.labelled_texts(docs.where("length(text) > 9"), docs.select("doc_id", "label"), 500, longest=5)
+
+
 def test_gradients_match_differences():
     import numpy as np
 

@@ -75,6 +75,33 @@ def test_empty_table(spark):
     assert near_duplicates.keep_one_of_each(docs).count() == 0
 
 
+def test_one_of_each_keeps_all_columns_and_unlike_rows(spark):
+    """Columns named like those inside, repeated ids and rows, and rows without words."""
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, long), (1, long + " more"), (1, "other text"), (2, "other text"), (2, "alone here"), (2, "alone here"), (None, "other text"),
+             (3, "..."), (3, "..."), (4, "..."), (5, None), (5, None), (6, "")]
+    names = ["doc_id", "text", "key", "row", "_key", "set_id", "doubtful", "component"]
+    docs = spark.createDataFrame([(*t, *(f"{i}" for i in range(6))) for t in texts], "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    kept = near_duplicates.keep_one_of_each(docs.repartition(3))
+    assert kept.schema == docs.schema
+    got = [tuple(r) for r in kept.collect()]
+    assert all(r[2:] == tuple("012345") for r in got)
+    rows = sorted(((r[0] or 0, r[1] or "") for r in got))
+    assert rows[1][1] in (long, long + " more") and rows[:1] + rows[2:] == [
+        (0, "other text"), (2, "alone here"), (3, "..."), (4, "..."), (5, ""), (6, "")]
+
+
+def test_texts_move_once_at_most(spark):
+    """Where nothing can be broadcast, one exchange takes the rows and one the keys."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        docs = spark.range(10).selectExpr("struct(id, id as text) as key", "struct(id, 'x' as text) as row")
+        plan = near_duplicates._parted(docs, docs.select("key"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_components_of_a_path(spark, tmp_path):
     places = iter(range(100))
 

@@ -69,3 +69,9 @@ def test_masking_keeps_rows_and_columns(spark):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns
     assert sorted(r.text or "" for r in masked.collect()) == ["", "mail [EMAIL] or [PHONE].", "mail [EMAIL] or [PHONE].", "nothing"]
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    names = ["personal_data", "row", "email", "ip", "_found_email"]
+    docs = spark.createDataFrame([("a@b.test", *names)], ", ".join(f"{n} string" for n in ["text", *names]))
+    assert personal_data.mask_personal_data(docs).collect() == [("[EMAIL]", *names)]
