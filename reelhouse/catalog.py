@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import session
-from reelhouse.plans import analytics, builds, maintenance, planning, quality, reports, routines, warehouse
+from reelhouse.plans import analytics, builds, maintenance, planning, profile, quality, recommendations, references, reports, routines, warehouse
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
@@ -29,6 +29,10 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2022, 8, 1, tzinfo=UTC)
 # Fixed clock for maintenance jobs, so reruns give the same rows.
 NOW = dt.datetime(2022, 8, 1, tzinfo=UTC)
+# Rows that closed before this day are purged.
+PURGE_BEFORE = dt.date(2022, 7, 1)
+# Forecasts and offers learn from what happened before this time.
+LEARN_UNTIL = dt.datetime(2022, 7, 1, tzinfo=UTC)
 # Rewards report defaults: April 2022, more than 7 payments totalling more than 20.00.
 REWARDS_AS_OF = dt.date(2022, 7, 15)
 REWARDS_MIN_PURCHASES = 7
@@ -305,6 +309,10 @@ def upsert_rentals(spark, source_dir, now=NOW, target=None):
     return builds.write_upserted_rentals(_src(spark, source_dir), path, now)
 
 
+def purge_closed_activity(spark, source_dir, cutoff=PURGE_BEFORE, target=None):
+    return references.purge_closed_activity(_src(spark, source_dir), _target(spark, "purge_closed_activity", target), cutoff)
+
+
 def dedupe_payments(spark, source_dir, target=None):
     path = f"{_target(spark, 'dedupe_payments', target)}/payment"
     return builds.dedupe_payments(_src(spark, source_dir), path)
@@ -414,6 +422,23 @@ def film_stockouts(spark, source_dir):
     return planning.film_stockouts(_src(spark, source_dir))
 
 
+def payment_facts_as_paid(spark, source_dir):
+    return planning.payment_facts_as_paid(_src(spark, source_dir))
+
+
+def copy_transfers(spark, source_dir):
+    return planning.copy_transfers(_src(spark, source_dir))
+
+
+def film_recommendations(spark, source_dir, as_of=LEARN_UNTIL, k=10):
+    return recommendations.film_recommendations(_src(spark, source_dir), as_of, k)
+
+
+def profile_tables(spark, folder):
+    """Here the folder may hold any Parquet tables."""
+    return profile.profile_tables(session.prepare(spark), folder)
+
+
 def category_affinity(spark, source_dir):
     return planning.category_affinity(_src(spark, source_dir))
 

@@ -20,7 +20,7 @@ from reelhouse.plans.maintenance import upsert_rentals
 from reelhouse.plans.warehouse import star_schema
 from reelhouse.schema import BASE_TABLES, EXTRACT_TABLES, table
 from reelhouse.sources import extracts, writers
-from reelhouse.sources.folders import ExtractFolder
+from reelhouse.sources.folders import ExtractFolder, entries
 from reelhouse.sources.tables import RentalSource
 
 
@@ -68,8 +68,10 @@ def warehouse_from_extracts(spark: SparkSession, folder: str, target: str) -> Da
 
 
 def list_base_tables(src: RentalSource) -> list[str]:
-    """The operational tables of the chain, stored and extract-shipped alike."""
-    return list(BASE_TABLES)
+    """The operational tables that a source folder holds, as datasets or as extract lines."""
+    found = {name.removesuffix(".parquet") for name in entries(src.spark, src.root)}
+    files = src.extract_line_counts if "extract_lines" in found else {}
+    return [n for n in BASE_TABLES if n in found or table(n).extract_file in files]
 
 
 def export_extracts(src: RentalSource, target: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Table maintenance: column defaults, new ids, upserts and key cascades.
+"""Table maintenance: column defaults, new ids and upserts.
 
 Each job returns (and where asked, writes) a new snapshot of the table rather
 than changing it in place, so a rerun on the same inputs gives the same rows.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import dates
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import with_positions
-from reelhouse.schema import TABLES, table
-
-# How a child column follows its parent key: "cascade" carries a key change
-# into the child and refuses deleting a referenced parent; "restrict" refuses both.
-RESTRICTED = {("payment", "customer_id"), ("payment", "staff_id"), ("payment", "rental_id"), ("staff", "store_id")}
-
+from reelhouse.schema import table
 
 def default_value(column, now: dt.datetime) -> Column:
     d = column.default
@@ -85,109 +79,3 @@ def upsert_latest(
 def upsert_rentals(rental: DataFrame, rental_updates: DataFrame, now: dt.datetime) -> DataFrame:
     """Apply the rental change feed, stamping ``last_update = now`` on each applied change."""
     return upsert_latest(rental, rental_updates, "rental_id", "last_update", now)
-
-
-def cascade_keys(
-    tables: dict[str, DataFrame],
-    parent: str,
-    key_map: DataFrame,
-    deletes: DataFrame | None = None,
-) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """Carry parent key changes into child tables and find deletes that must be refused.
-
-    ``key_map`` has columns ``old`` and ``new``.  Returns the new tables (the
-    parent and every child that follows it), the key changes refused because
-    a restricting child references the old key, and the refused deletes
-    (``key``, ``table_name``, ``column_name``, ``n``) of parents still referenced.
-    """
-    spec = table(parent)
-    (pk,) = spec.primary_key
-    km = key_map.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
-    children = [
-        (name, fk)
-        for name in tables
-        if name in TABLES
-        for fk in TABLES[name].foreign_keys
-        if fk.parent == parent and fk.parent_column == pk
-    ]
-    blocked_updates = []
-    blocked_deletes = []
-    for child_name, fk in children:
-        refs = (
-            tables[child_name].where(F.col(fk.column).isNotNull())
-            .groupBy(F.col(fk.column).alias("key"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        tag = [F.lit(child_name).alias("table_name"), F.lit(fk.column).alias("column_name")]
-        if (child_name, fk.column) in RESTRICTED:
-            blocked_updates.append(
-                refs.join(km.select(F.col("_old").alias("key")), "key", "inner").select("key", *tag, "n")
-            )
-        if deletes is not None:
-            blocked_deletes.append(
-                refs.join(deletes.select(F.col(deletes.columns[0]).alias("key")), "key", "inner").select("key", *tag, "n")
-            )
-    # A key that is taken cannot be given to another parent.
-    taken = tables[parent].select(F.col(pk).alias("_new"))
-    blocked_updates.append(
-        km.join(taken, "_new", "left_semi").select(
-            F.col("_old").alias("key"), F.lit(parent).alias("table_name"), F.lit(pk).alias("column_name"), F.lit(1).cast("bigint").alias("n")
-        )
-    )
-    # A change refused anywhere is applied nowhere.
-    applied = km
-    for b in blocked_updates:
-        applied = applied.join(b.select(F.col("key").alias("_old")), "_old", "left_anti")
-
-    def rekey(df: DataFrame, column: str) -> DataFrame:
-        j = df.join(applied, F.col(column) == F.col("_old"), "left")
-        return j.select(
-            *[(F.coalesce(F.col("_new"), F.col(c)) if c == column else F.col(c)).alias(c) for c in df.columns]
-        )
-
-    out = dict(tables)
-    out[parent] = rekey(tables[parent], pk)
-    for child_name, fk in children:
-        if (child_name, fk.column) not in RESTRICTED:
-            out[child_name] = rekey(out[child_name], fk.column)
-    schema = "key bigint, table_name string, column_name string, n bigint"
-    spark = key_map.sparkSession
-
-    def union(frames):
-        if not frames:
-            return spark.createDataFrame([], schema)
-        u = frames[0]
-        for f in frames[1:]:
-            u = u.unionByName(f)
-        return u
-
-    return out, union(blocked_updates), union(blocked_deletes)
-
-
-def cascade_report(
-    tables: dict[str, DataFrame], parent: str, key_map: DataFrame, deletes: DataFrame | None = None
-) -> DataFrame:
-    """What ``cascade_keys`` changes and refuses: a row per key and column concerned.
-
-    ``action`` is ``moved`` for a key change carried out, ``update_refused`` or
-    ``delete_refused``; ``n`` counts the rows that moved or stand in the way.
-    """
-    _, refused, kept = cascade_keys(tables, parent, key_map, deletes)
-    applied = key_map.join(refused.select(F.col("key").alias("old")), "old", "left_anti")
-    (pk,) = table(parent).primary_key
-    followers = [(parent, pk)] + [
-        (name, fk.column)
-        for name in tables
-        for fk in TABLES[name].foreign_keys
-        if fk.parent == parent and fk.parent_column == pk and (name, fk.column) not in RESTRICTED
-    ]
-    where = lambda name, column: (F.lit(name).alias("table_name"), F.lit(column).alias("column_name"))
-    parts = [
-        tables[name].groupBy(F.col(column).alias("old")).agg(F.count(F.lit(1)).alias("n")).join(applied, "old")
-        .select(F.col("old").alias("key"), F.col("new").alias("new_key"), F.lit("moved").alias("action"), *where(name, column), "n")
-        for name, column in followers
-    ]
-    none = F.lit(None).cast("bigint").alias("new_key")
-    for rows, action in ((refused, "update_refused"), (kept, "delete_refused")):
-        parts.append(rows.select("key", none, F.lit(action).alias("action"), "table_name", "column_name", "n"))
-    return reduce(DataFrame.unionByName, parts).select(F.lit(parent).alias("parent"), "*")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import dates
+from reelhouse.operators.dedupe import distinct_payments
+from reelhouse.operators.stock import with_in_stock
 from reelhouse.sources.tables import RentalSource
 
 STATE = ["rental_date", "inventory_id", "customer_id", "return_date", "staff_id"]
@@ -123,3 +125,43 @@ def category_affinity(src: RentalSource) -> DataFrame:
             "customers_both", "expected", (F.col("customers_both") / F.col("expected")).alias("lift"),
         )
     )
+
+
+def payment_facts_as_paid(src: RentalSource) -> DataFrame:
+    """Each payment with the state in which its rental was when it was paid.
+
+    States and payments of a rental are put in order of time, and each payment takes the
+    last state before it, so a rental with many versions costs a sort and not a join of
+    every payment with every state.  A payment made before the first state, or for an
+    unknown rental, has none.
+    """
+    history = rental_history(src).select("rental_id", F.col("valid_from").alias("at"), F.struct("version", "inventory_id", "return_date").alias("state"))
+    payments = distinct_payments(src.payment).select("rental_id", F.col("payment_date").alias("at"), F.struct("payment_id", "customer_id", "staff_id", "amount").alias("paid"))
+    both = history.unionByName(payments, allowMissingColumns=True)
+    # A state that begins as the payment is made counts already.
+    in_time = Window.partitionBy("rental_id").orderBy("at", F.col("paid").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    facts = both.withColumn("then", F.last("state", ignorenulls=True).over(in_time)).where("paid is not null")
+    facts = facts.select("rental_id", "paid.*", F.col("at").alias("payment_date"), "then.*")
+    return facts.join(src.inventory.select("inventory_id", "film_id"), "inventory_id", "left").select(
+        "payment_id", "customer_id", "staff_id", "rental_id", "version", "inventory_id", "return_date", "film_id", "amount", "payment_date"
+    )
+
+
+def copy_transfers(src: RentalSource) -> DataFrame:
+    """Which copy moves from which store to which, so that stores with none left get one.
+
+    A store gives away all copies on its shelf but one; each store whose copies are all out
+    gets one.  Per film, spare copies and stores in need are numbered by running totals
+    over the stores, and the same numbers meet.
+    """
+    stock = with_in_stock(src.inventory, src.rental).select("inventory_id", "film_id", "store_id", "in_stock")
+    stores = stock.groupBy("film_id", "store_id").agg(F.count_if("in_stock").alias("here"))
+    over_stores = Window.partitionBy("film_id").orderBy("store_id")
+    spare = F.greatest(F.col("here") - 1, F.lit(0))
+    giving = stores.withColumn("before", F.sum(spare).over(over_stores) - spare).where("here > 1").select("film_id", "store_id", "before")
+    needing = stores.where("here = 0").select("film_id", F.col("store_id").alias("to_store_id"), F.row_number().over(over_stores).cast("long").alias("number"))
+    on_shelf = Window.partitionBy("film_id", "store_id").orderBy("inventory_id")
+    # The first copy on each shelf stays.
+    copies = stock.where("in_stock").withColumn("place", F.row_number().over(on_shelf) - 1).where("place > 0")
+    numbered = copies.join(giving, ["film_id", "store_id"]).withColumn("number", F.col("before") + F.col("place"))
+    return numbered.join(needing, ["film_id", "number"]).select("inventory_id", "film_id", F.col("store_id").alias("from_store_id"), "to_store_id")

@@ -41,8 +41,9 @@ def escape(c: Column) -> Column:
 
 def parse_array_literal(text: Column) -> Column:
     """``{a,"b c",NULL}`` to an array of strings; NULL text stays NULL."""
-    inner = F.regexp_extract(text, r"^\{(.*)\}$", 1)
-    tokens = F.regexp_extract_all(inner, F.lit(r'("(?:[^"\\]|\\.)*"|[^,]+)'), 1)
+    inner = F.substr(text, F.lit(2), F.length(text) - 2)
+    # Possessive groups read an element of any length without recursion.
+    tokens = F.regexp_extract_all(inner, F.lit(r'(?s)"(?:[^"\\]++|\\.)*+"|[^,]++'), F.lit(0))
 
     def element(t: Column) -> Column:
         quoted = F.substring(t, 2, F.length(t) - 2)
@@ -54,7 +55,7 @@ def parse_array_literal(text: Column) -> Column:
             .otherwise(t)
         )
 
-    return F.when(text.rlike(r"^\{.*\}$"), F.transform(tokens, element))
+    return F.when(text.startswith("{") & text.endswith("}") & (F.length(text) > 1), F.transform(tokens, element))
 
 
 # SQL text of the pieces of the parse.  Characters are written with chr() so

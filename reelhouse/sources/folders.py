@@ -9,6 +9,13 @@ from reelhouse.sources.tables import RentalSource
 from reelhouse.sources.writers import read_extract
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders that a folder holds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(path))
+
+
 class ExtractFolder(RentalSource):
     """A source whose every table comes from extracts, whatever tables the folder holds."""
 

@@ -58,47 +58,6 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert list(maintenance.apply_defaults(rows, "film", now).columns) == table("film").column_names
 
 
-def test_cascade_moves_children_and_refuses_referenced_deletes(spark):
-    ts = t(1)
-    tables = {
-        "film": spark.createDataFrame([(1, "A", None, None, 1, None, 3, Decimal("1.00"), None, Decimal("1.00"), "G", ts, None, "")], table("film").struct),
-        "inventory": spark.createDataFrame([(10, 1, 1, ts), (11, 2, 1, ts)], table("inventory").struct),
-        "film_actor": spark.createDataFrame([(5, 1, ts)], table("film_actor").struct),
-    }
-    key_map = spark.createDataFrame([(1, 100)], "old bigint, new bigint")
-    deletes = spark.createDataFrame([(1,), (3,)], "key bigint")
-    new, refused_updates, refused_deletes = maintenance.cascade_keys(tables, "film", key_map, deletes)
-    assert [r.film_id for r in new["film"].collect()] == [100]
-    assert sorted(r.film_id for r in new["inventory"].collect()) == [2, 100]
-    assert [r.film_id for r in new["film_actor"].collect()] == [100]
-    assert refused_updates.count() == 0
-    assert sorted((r.key, r.table_name) for r in refused_deletes.collect()) == [(1, "film_actor"), (1, "inventory")]
-    renter = spark.createDataFrame([(1, 1, "A", "B", None, 1, True, dt.date(2022, 1, 1), ts, 1)], table("renter").struct)
-    pay = spark.createDataFrame([(1, 1, 1, 1, Decimal("1.00"), ts)], table("payment").struct)
-    renter2 = spark.createDataFrame([(3, 1, "C", "D", None, 1, True, dt.date(2022, 1, 1), ts, 1)], table("renter").struct)
-    moved, blocked, _ = maintenance.cascade_keys({"renter": renter.unionByName(renter2), "payment": pay}, "renter",
-                                                 spark.createDataFrame([(1, 2), (3, 4)], "old bigint, new bigint"))
-    assert [(r.table_name, r.column_name) for r in blocked.collect()] == [("payment", "customer_id")]
-    # The refused change (1 -> 2) is applied nowhere; the free one (3 -> 4) is.
-    assert sorted(r.customer_id for r in moved["renter"].collect()) == [1, 4]
-    assert [r.customer_id for r in moved["payment"].collect()] == [1]
-
-
-def test_cascade_report_by_key(spark):
-    ts = t(1)
-    store = spark.createDataFrame([(1, 1, 1, ts), (2, 2, 2, ts), (3, 3, 3, ts)], table("store").struct)
-    inventory = spark.createDataFrame([(10, 1, 1, ts), (11, 2, 1, ts), (12, 2, 3, ts)], table("inventory").struct)
-    changes = spark.createDataFrame([(1, 100), (2, 3)], "old bigint, new bigint")
-    deletes = spark.createDataFrame([(2,), (3,)], "key bigint")
-    report = maintenance.cascade_report({"store": store, "inventory": inventory}, "store", changes, deletes)
-    assert {tuple(r)[1:] for r in report.collect()} == {
-        (1, 100, "moved", "store", "store_id", 1),
-        (1, 100, "moved", "inventory", "store_id", 2),
-        (2, None, "update_refused", "store", "store_id", 1),
-        (3, None, "delete_refused", "inventory", "store_id", 1),
-    }
-
-
 def test_interval_union_matches_brute_force(spark):
     import random
 

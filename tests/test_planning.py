@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -91,6 +92,84 @@ def test_affinity_equals_plain_sums(spark):
         assert (got[key].category_a, got[key].category_b) == (names[key[0]], names[key[1]])
 
 
+@pytest.mark.parametrize("scale", FOLDERS)
+def test_payments_keep_the_state_they_were_made_in(spark, scale):
+    src = RentalSource(spark, data_dir(scale))
+    states, films = defaultdict(list), {r.inventory_id: r.film_id for r in src.inventory.collect()}
+    for r in catalog.rental_history(spark, data_dir(scale)).collect():
+        states[r.rental_id].append(r)
+    want = set()
+    for p in set(src.payment.collect()):
+        then = [s for s in states[p.rental_id] if s.valid_from <= p.payment_date and (s.valid_to is None or p.payment_date < s.valid_to)]
+        version, copy, back = (then[0].version, then[0].inventory_id, then[0].return_date) if then else (None, None, None)
+        want.add((p.payment_id, p.customer_id, p.staff_id, p.rental_id, version, copy, back, films.get(copy), p.amount, p.payment_date))
+    got = catalog.payment_facts_as_paid(spark, data_dir(scale)).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert any(w[4] is None for w in want) and any(w[4] for w in want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_transfers_serve_as_many_stores_as_they_can(spark, scale):
+    src = RentalSource(spark, data_dir(scale))
+    out = {r.inventory_id for r in src.rental.collect() if r.return_date is None}
+    home = {r.inventory_id: (r.film_id, r.store_id) for r in src.inventory.collect()}
+    owned, shelf = Counter(home.values()), Counter(k for i, k in home.items() if i not in out)
+    short, spare = Counter(), Counter()
+    for film, store in owned:
+        short[film] += not shelf[film, store]
+        spare[film] += max(shelf[film, store] - 1, 0)
+    moves = catalog.copy_transfers(spark, data_dir(scale)).collect()
+    assert len({m.inventory_id for m in moves}) == len({(m.film_id, m.to_store_id) for m in moves}) == len(moves) > 0
+    assert Counter(m.film_id for m in moves) == +Counter({f: min(n, spare[f]) for f, n in short.items()})
+    given = Counter((m.film_id, m.from_store_id) for m in moves)
+    assert all(shelf[key] > n for key, n in given.items())
+    for m in moves:
+        assert home[m.inventory_id] == (m.film_id, m.from_store_id) and m.inventory_id not in out
+        assert owned[m.film_id, m.to_store_id] and not shelf[m.film_id, m.to_store_id]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recommended_films_are_rented_later(spark, scale):
+    src, as_of = RentalSource(spark, data_dir(scale)), dt.datetime(2022, 7, 1)
+    films = {r.film_id for r in src.film.select("film_id").collect()}
+    film = {r.inventory_id: r.film_id for r in src.inventory.collect() if r.film_id in films}
+    before, after, popular = defaultdict(set), set(), Counter()
+    for r in src.rental.collect():
+        if r.inventory_id in film:
+            if r.rental_date < as_of:
+                before[r.customer_id].add(film[r.inventory_id])
+                popular[film[r.inventory_id]] += 1
+            else:
+                after.add((r.customer_id, film[r.inventory_id]))
+    offers = defaultdict(list)
+    for r in sorted(catalog.film_recommendations(spark, data_dir(scale)).collect(), key=lambda r: r["rank"]):
+        offers[r.customer_id].append((r["rank"], r.film_id, r.score))
+    order = sorted(popular, key=lambda f: (-popular[f], f))
+    plain = [(c, f) for c, seen in before.items() for f in [f for f in order if f not in seen][:10]]
+    for customer, seen in before.items():
+        ranks, offered, scores = zip(*offers[customer]) if len(seen) < len(popular) else ((), (), ())
+        assert ranks == tuple(range(1, min(10, len(popular) - len(seen)) + 1))
+        assert len(set(offered)) == len(offered) and not seen & set(offered) and set(offered) <= popular.keys()
+        assert list(scores) == sorted(scores, reverse=True)
+    assert offers.keys() <= before.keys()
+    hits = sum((c, f) in after for c, some in offers.items() for _, f, _ in some)
+    assert 2 * hits >= sum(pair in after for pair in plain)
+
+
+@pytest.mark.parametrize("scale", FOLDERS)
+def test_profiles_count_every_column(spark, scale):
+    folder = data_dir(scale)
+    rows = {(r.table_name, r.column_name): r for r in catalog.profile_tables(spark, folder).collect()}
+    assert {t for t, _ in rows} == {name.removesuffix(".parquet") for name in os.listdir(folder)}
+    for name in ("film", "rental", "renter", "extract_lines"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        held = table.collect()
+        for i, field in enumerate(table.schema):
+            got, values = rows[name, field.name], [repr(r[i]) for r in held if r[i] is not None]
+            assert (got.position, got.type, got.rows, got.nulls) == (i + 1, field.dataType.simpleString(), len(held), len(held) - len(values))
+            assert abs(got.distinct_values - len(set(values))) <= max(2, 0.05 * len(set(values)))
+
+
 def test_warehouse_from_extracts_equals_that_from_tables(spark):
     folder = data_dir("sf0.001")
     extracts, target = (tempfile.mkdtemp(prefix="reelhouse-fx-") for _ in range(2))

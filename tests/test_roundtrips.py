@@ -47,6 +47,8 @@ def test_extract_codec_round_trips_arrays_and_decimals(spark):
          ["Trailers", "Deleted Scenes", 'say "hi"', "a,b", "", None, "NULL", "back\\slash", "{x}"], "'a':1"),
         (2, "B", "desc", 2006, 1, 2, 5, Decimal("0.00"), 90, Decimal("0.99"), None, t, [], "'b':1 'c':2"),
         (3, "C", "", 1901, 1, None, 7, Decimal("9.99"), 0, Decimal("5.00"), "NC-17", t, None, ""),
+        (4, "D", "", 1901, 1, None, 7, Decimal("9.99"), 0, Decimal("5.00"), "NC-17", t,
+         ["a\nb", "c", "t\tab\r", "\n", "x" * 100_000, '"\\' * 50_000, "\\", None], ""),
     ]
     df = spark.createDataFrame(rows, table("film").struct)
     path = tempfile.mkdtemp(prefix="reelhouse-x-") + "/film"
