@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import session
-from reelhouse.plans import analytics, builds, maintenance, planning, profile, quality, recommendations, references, reports, routines, warehouse
+from reelhouse.plans import analytics, builds, maintenance, planning, profile, quality, recommendations, references, reports, routines, snapshots, warehouse
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
@@ -33,6 +33,8 @@ NOW = dt.datetime(2022, 8, 1, tzinfo=UTC)
 PURGE_BEFORE = dt.date(2022, 7, 1)
 # Forecasts and offers learn from what happened before this time.
 LEARN_UNTIL = dt.datetime(2022, 7, 1, tzinfo=UTC)
+# Days at whose ends the sales snapshot is kept.
+SNAPSHOT_DAYS = (dt.date(2022, 7, 1), dt.date(2022, 7, 31))
 # Rewards report defaults: April 2022, more than 7 payments totalling more than 20.00.
 REWARDS_AS_OF = dt.date(2022, 7, 15)
 REWARDS_MIN_PURCHASES = 7
@@ -422,6 +424,11 @@ def film_stockouts(spark, source_dir):
     return planning.film_stockouts(_src(spark, source_dir))
 
 
+def sales_snapshot_by_day(spark, source_dir, first=SNAPSHOT_DAYS[0], last=SNAPSHOT_DAYS[1], store=None):
+    path = store or f"{session.work_dir(spark, 'sales_snapshot_by_day')}/snapshots"
+    return snapshots.sales_snapshot_by_day(_src(spark, source_dir), path, first, last)
+
+
 def payment_facts_as_paid(spark, source_dir):
     return planning.payment_facts_as_paid(_src(spark, source_dir))
 

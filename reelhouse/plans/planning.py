@@ -16,13 +16,18 @@ STATE = ["rental_date", "inventory_id", "customer_id", "return_date", "staff_id"
 
 
 def rental_history(src: RentalSource) -> DataFrame:
-    """Every state of each rental with the time span in which it held.
+    """Every state of each rental with the time span in which it held."""
+    return rental_states(src.rental, src.rental_updates)
+
+
+def rental_states(rental: DataFrame, rental_updates: DataFrame) -> DataFrame:
+    """The states that stored rentals and their changes went through.
 
     A version that repeats the state before it, but for ``last_update``, continues it.
     Where the stored row and a change have the same time, the stored row counts.
     """
-    stored = src.rental.select("rental_id", "last_update", *STATE, F.lit(0).alias("_from"))
-    fed = src.rental_updates.select("rental_id", "last_update", *STATE, F.lit(1).alias("_from"))
+    stored = rental.select("rental_id", "last_update", *STATE, F.lit(0).alias("_from"))
+    fed = rental_updates.select("rental_id", "last_update", *STATE, F.lit(1).alias("_from"))
     versions = (
         stored.unionByName(fed)
         .groupBy("rental_id", "last_update")

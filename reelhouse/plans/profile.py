@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from reelhouse.sources.folders import entries
 
-# Standard error of the number of distinct values.
-PRECISION = 0.01
+# Two to this power registers estimate the number of distinct values, to about one percent.
+REGISTERS = 14
 COLUMNS = "table_name string, column_name string, position int, type string, rows bigint, nulls bigint, distinct_values bigint"
 
 
 def profile_table(table: DataFrame, name: str) -> DataFrame:
     """A row per column: its type, rows, NULLs and about how many values, in one pass over the table."""
     columns = [F.col(f"`{c}`") for c in table.columns]
-    counts = [F.struct(F.count_if(c.isNull()).alias("nulls"), F.approx_count_distinct(c, PRECISION).alias("distinct_values")) for c in columns]
+    # Sketches take few types, and hashes of values stand for all of them.
+    values = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), REGISTERS))
+    counts = [F.struct(F.count_if(c.isNull()).alias("nulls"), F.coalesce(values(c), F.lit(0)).alias("distinct_values")) for c in columns]
     found = table.agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
     names = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("type")) for f in table.schema])
     told = found.select("rows", F.posexplode(F.arrays_zip(names.alias("of"), "counts")).alias("at", "column"))

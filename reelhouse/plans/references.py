@@ -56,7 +56,7 @@ def _references(tables: dict[str, DataFrame], parents: set[str]) -> DataFrame:
     return _union([of(n, ks) for n, ks in keys.items() if ks])
 
 
-def plan_deletes(tables: dict[str, DataFrame], asked: DataFrame, save=None) -> DataFrame:
+def plan_deletes(tables: dict[str, DataFrame], asked: DataFrame, save=None, references: DataFrame | None = None) -> DataFrame:
     """Which of the rows asked for can be deleted, and which tables hold back the others.
 
     `asked` has `table_name` and `row_id`.  A row goes only if no row that stays refers
@@ -67,6 +67,7 @@ def plan_deletes(tables: dict[str, DataFrame], asked: DataFrame, save=None) -> D
     The rows that stay for certain hold back their parents, these hold back theirs, and so
     on.  Each round follows only the newly held rows, so there are as many rounds as the
     longest chain of references has tables, or rows where references run in circles.
+    `references` may hold those between the tables if they have been read already.
     """
     save = save or _saver(asked.sparkSession, "plan_deletes")
     asked = save(asked.where("row_id is not null").select(F.col("table_name"), F.col("row_id").cast("bigint")).distinct())
@@ -76,18 +77,20 @@ def plan_deletes(tables: dict[str, DataFrame], asked: DataFrame, save=None) -> D
     none = asked.select(*ROW, F.lit(True).alias("deleted"), F.array().cast("array<string>").alias("blocked_by"))
     if not any(k.parent in names for n in tables if n in TABLES for k in TABLES[n].foreign_keys):
         return none
-    links = _references(tables, names).drop("column_name").join(asked.withColumn("asked", F.lit(True)), ROW, "left")
+    links = references if references is not None else save(_references(tables, names))
+    links = links.drop("column_name").join(asked.withColumn("asked", F.lit(True)), ROW, "left")
     # A row that stays holds its parents whichever row it is: one line per table and parent is enough.
     parent = [F.col("parent").alias("table_name"), F.col("parent_id").alias("row_id")]
     staying = links.where("asked is null").select(F.col("table_name").alias("by"), *parent).distinct()
     held = save(staying.join(asked, ROW, "left_semi"))
     chains = save(links.where("asked").select(F.struct(*ROW).alias("child"), F.col("table_name").alias("by"), *[c.alias(f"up_{n}") for c, n in zip(parent, ROW)]).distinct())
-    rounds, fresh = [held], held.select(*ROW).distinct()
+    rounds, fresh = [held], held.select(F.struct(*ROW).alias("child")).distinct()
     while not fresh.isEmpty():
-        upwards = chains.join(fresh.select(F.struct(*ROW).alias("child")), "child").select("by", *[F.col(f"up_{n}").alias(n) for n in ROW])
-        found = save(upwards.distinct().join(asked, ROW, "left_semi"))
-        fresh = save(found.select(*ROW).distinct().join(_union(rounds).select(*ROW), ROW, "left_anti"))
-        rounds.append(found)
+        upwards = chains.join(fresh, "child").select("by", *[F.col(f"up_{n}").alias(n) for n in ROW]).distinct()
+        before = _union(rounds).select(*ROW, F.lit(True).alias("known")).distinct()
+        found = save(upwards.join(asked, ROW, "left_semi").join(before, ROW, "left"))
+        fresh = found.where("known is null").select(F.struct(*ROW).alias("child")).distinct()
+        rounds.append(found.select("by", *ROW))
     by = _union(rounds).groupBy(*ROW).agg(F.array_sort(F.collect_set("by")).alias("held_by"))
     return asked.join(by, ROW, "left").select(
         *ROW, F.col("held_by").isNull().alias("deleted"), F.coalesce("held_by", F.array().cast("array<string>")).alias("blocked_by")
@@ -104,8 +107,8 @@ def without_deleted(tables: dict[str, DataFrame], plan: DataFrame) -> dict[str,
     return {name: kept(name) for name in tables}
 
 
-def change_keys(tables: dict[str, DataFrame], changes: DataFrame, deletes: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete rows and change keys of any tables, with all references to them; the new tables and a report.
+def plan_changes(tables: dict[str, DataFrame], changes: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What deletes and key changes of any tables can be carried out, for `with_changes`, and a report.
 
     `deletes` has `table_name` and `row_id` and is carried out first, as far as
     `plan_deletes` allows.  `changes` has `table_name`, `old` and `new`.  A change is
@@ -119,11 +122,13 @@ def change_keys(tables: dict[str, DataFrame], changes: DataFrame, deletes: DataF
     """
     spark = changes.sparkSession
     save = _saver(spark, "change_keys")
-    plan = save(plan_deletes(tables, deletes, save))
-    gone = plan.where("deleted").select(*ROW)
     changes = save(changes.select(F.col("table_name").alias("parent"), F.col("old").alias("parent_id"), "new").distinct())
-    parents = {r.parent for r in changes.select("parent").distinct().collect()} | {r.table_name for r in plan.select("table_name").distinct().collect()}
-    links = _references(tables, parents).join(gone, ROW, "left_anti").groupBy("parent", "parent_id", "table_name", "column_name").agg(F.count("*").alias("n"))
+    concerned = changes.select("parent").union(deletes.select("table_name")).distinct()
+    parents = {r.parent for r in concerned.collect()}
+    references = save(_references(tables, parents))
+    plan = save(plan_deletes(tables, deletes, save, references))
+    gone = plan.where("deleted").select(*ROW)
+    links = references.join(gone, ROW, "left_anti").groupBy("parent", "parent_id", "table_name", "column_name").agg(F.count("*").alias("n"))
     own = [
         tables[p].select(F.lit(p).alias("parent"), F.col(row_id(p)).cast("bigint").alias("parent_id"), F.lit(p).alias("table_name"), F.lit(row_id(p)).alias("column_name"), F.lit(1).cast("bigint").alias("n"))
         for p in sorted(parents)
@@ -146,16 +151,6 @@ def change_keys(tables: dict[str, DataFrame], changes: DataFrame, deletes: DataF
     refused = save(_union([part.select(*columns) for part in (bound, taken, twice, renamed)]).distinct())
     applied = save(present.join(refused, ["parent", "parent_id"], "left_anti"))
 
-    def followed(name: str, rows: DataFrame) -> DataFrame:
-        columns = {k.column: k.parent for k in TABLES[name].foreign_keys if (name, k.column) not in RESTRICTED}
-        columns |= {row_id(name): name} if name in parents else {}
-        for column, parent in columns.items():
-            if parent in parents:
-                moves = applied.where(F.col("parent") == parent).select(F.col("parent_id").alias("_old"), F.col("new").alias("_new"))
-                moved = F.coalesce("_new", column).alias(column)
-                rows = rows.join(moves, F.col(column) == F.col("_old"), "left").select(*[moved if c == column else F.col(c) for c in rows.columns])
-        return rows
-
     moved = applied.join(held.where(~strict), ["parent", "parent_id"])
     blocked = plan.where("not deleted").select(F.col("table_name").alias("parent"), F.col("row_id").alias("parent_id"))
     blocking = blocked.join(held.where(~is_own), ["parent", "parent_id"])
@@ -166,7 +161,23 @@ def change_keys(tables: dict[str, DataFrame], changes: DataFrame, deletes: DataF
         rows.select("parent", F.col("parent_id").alias("key"), key, F.lit(action).alias("action"), "table_name", "column_name", "n")
         for rows, key, action in ((went, none, "deleted"), (blocking, none, "delete_refused"), (moved, new, "moved"), (refused, new, "update_refused"))
     ])
-    return {name: followed(name, rows) for name, rows in without_deleted(tables, plan).items()}, report
+    return plan, applied, report
+
+
+def with_changes(tables: dict[str, DataFrame], plan: DataFrame, applied: DataFrame) -> dict[str, DataFrame]:
+    """The tables without the deleted rows, and with all changed keys and the columns that follow them."""
+    parents = {r.parent for r in applied.select("parent").distinct().collect()}
+
+    def followed(name: str, rows: DataFrame) -> DataFrame:
+        columns = {k.column: k.parent for k in TABLES[name].foreign_keys if (name, k.column) not in RESTRICTED} | {row_id(name): name}
+        for column, parent in columns.items():
+            if column and parent in parents:
+                moves = applied.where(F.col("parent") == parent).select(F.col("parent_id").alias("_old"), F.col("new").alias("_new"))
+                moved = F.coalesce("_new", column).alias(column)
+                rows = rows.join(moves, F.col(column) == F.col("_old"), "left").select(*[moved if c == column else F.col(c) for c in rows.columns])
+        return rows
+
+    return {name: followed(name, rows) for name, rows in without_deleted(tables, plan).items()}
 
 
 def purge_closed_activity(src: RentalSource, target: str, cutoff: dt.date) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import catalog
-from reelhouse.plans.references import change_keys, plan_deletes, without_deleted
+from reelhouse.plans.references import plan_changes, plan_deletes, with_changes, without_deleted
 from reelhouse.sources.tables import RentalSource
 from tests.builders import small_chain
 from tests.conftest import data_dir
@@ -75,7 +75,8 @@ def test_keys_change_with_all_that_refers_to_them(spark, scratch_dir):
         ("renter", 1, 10), ("renter", 3, 30), ("renter", 4, 40), ("renter", 4, 41),  # payments hold on to 1; 4 cannot have two keys
     ], "table_name string, old long, new long")
     deletes = spark.createDataFrame([("actor", 4), ("film", 1)], "table_name string, row_id long")
-    new, report = change_keys(tables, changes, deletes)
+    plan, applied, report = plan_changes(tables, changes, deletes)
+    new = with_changes(tables, plan, applied)
     ids = lambda t, c: sorted(r[c] for r in new[t].collect())
     assert ids("film", "film_id") == [2, 3, 100] and ids("inventory", "film_id") == [2, 3, 3, 100, 100]
     assert ids("actor", "actor_id") == [1, 2, 60]
