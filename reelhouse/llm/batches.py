@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A batch is cut where its texts pass this many bytes, so that a task's working
 # memory follows the longest single text and not the number of rows in a batch.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def row_key(id_column: str, text_column: str) -> Column:

@@ -299,8 +299,11 @@ def _classes(sets: DataFrame, members: DataFrame, texts: DataFrame, threshold: f
 
 
 def _parted(rows: DataFrame, doubts: DataFrame) -> DataFrame:
-    """The rows, marked as doubtful where their key is one of the `doubts`; they move once at most."""
-    marked = rows.join(doubts.withColumn("doubtful", F.lit(True)), "key", "left")
+    """The rows, marked as doubtful where their key is one of the `doubts`.
+
+    Both sides are always dealt by key, so the texts move once at every size.
+    """
+    marked = rows.join(doubts.withColumn("doubtful", F.lit(True)).hint("merge"), "key", "left")
     return marked.select("key", "row", F.coalesce("doubtful", F.lit(False)).alias("doubtful"))
 
 
@@ -346,8 +349,7 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, id_column: str = "
     wordless = prints.where("set_id is null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     doubts = prints.join(shared, "set_id", "left_semi").select("key").union(wordless.select("key")).distinct()
     parted = save(_parted(rows, save(doubts)), "doubtful")
-
-    doubtful = parted.where("doubtful")
+    doubtful = parted.where("doubtful").drop("doubtful")
     known = _classes(sets, members, doubtful.select("key", text), threshold, save)
     first = sets.join(known, "set_id").groupBy("component").agg(F.min("key").alias("key"))
     stay = save(first.select("key").union(wordless.select("key")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # texts it bounds a sample's size.
 LONGEST_TEXT = 20_000
 # Parts that hashed ids fall into when a sample is drawn.
-PART_BITS = 16
+PART_BITS = 10
 
 
 def fold(id_column: str, folds: int) -> Column:

@@ -91,12 +91,13 @@ def test_one_of_each_keeps_all_columns_and_unlike_rows(spark):
         (0, "other text"), (2, "alone here"), (3, "..."), (4, "..."), (5, ""), (6, "")]
 
 
-def test_texts_move_once_at_most(spark):
-    """Where nothing can be broadcast, one exchange takes the rows and one the keys."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+@pytest.mark.parametrize("broadcast", ["-1", "10MB"])
+def test_texts_move_once(spark, broadcast):
+    """One exchange takes the rows and one the keys, whatever could be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     try:
-        docs = spark.range(10).selectExpr("struct(id, id as text) as key", "struct(id, 'x' as text) as row")
-        plan = near_duplicates._parted(docs, docs.select("key"))._jdf.queryExecution().executedPlan().toString()
+        rows = spark.range(10).selectExpr("struct(id, id as text) as key", "struct(id, 'x' as text) as row")
+        plan = near_duplicates._parted(rows, rows.select("key"))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2
