@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import session
-from reelhouse.plans import analytics, builds, maintenance, planning, profile, quality, recommendations, references, reports, routines, snapshots, warehouse
+from reelhouse.plans import analytics, builds, inserts, maintenance, phrases, planning, profile, quality, recommendations, references, reports, routines, snapshots, warehouse
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
@@ -31,6 +31,8 @@ AS_OF = dt.datetime(2022, 8, 1, tzinfo=UTC)
 NOW = dt.datetime(2022, 8, 1, tzinfo=UTC)
 # Rows that closed before this day are purged.
 PURGE_BEFORE = dt.date(2022, 7, 1)
+# Rows that came in from this time on are new.
+INSERT_FROM = dt.datetime(2022, 7, 1, tzinfo=UTC)
 # Forecasts and offers learn from what happened before this time.
 LEARN_UNTIL = dt.datetime(2022, 7, 1, tzinfo=UTC)
 # Days at whose ends the sales snapshot is kept.
@@ -210,6 +212,11 @@ def title_search(spark, source_dir, terms=SEARCH_WORDS):
     return analytics.title_search(_src(spark, source_dir), list(terms))
 
 
+def phrase_search(spark, source_dir, phrases_asked=None, index=None):
+    """The films' titles are the phrases unless others are asked for."""
+    return phrases.phrase_search(_src(spark, source_dir), _target(spark, "phrase_search", index), phrases_asked)
+
+
 def fulltext_vector(spark, source_dir):
     return analytics.fulltext_vector(_src(spark, source_dir))
 
@@ -315,6 +322,10 @@ def purge_closed_activity(spark, source_dir, cutoff=PURGE_BEFORE, target=None):
     return references.purge_closed_activity(_src(spark, source_dir), _target(spark, "purge_closed_activity", target), cutoff)
 
 
+def insert_new_rows(spark, source_dir, cutoff=INSERT_FROM, target=None):
+    return inserts.insert_new_rows(_src(spark, source_dir), _target(spark, "insert_new_rows", target), cutoff)
+
+
 def dedupe_payments(spark, source_dir, target=None):
     path = f"{_target(spark, 'dedupe_payments', target)}/payment"
     return builds.dedupe_payments(_src(spark, source_dir), path)

@@ -164,7 +164,7 @@ def check_domains(src: RentalSource) -> DataFrame:
     return _union(found, "table_name string, column_name string, rule string, n bigint", src.spark)
 
 
-def _flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Add one boolean per reference ``(column, parent keys, flag)``: NULL or no parent row.
 
     The table is scanned once for its distinct (reference, key) pairs, and one anti
@@ -188,13 +188,13 @@ def _flag_orphans(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> Data
     return out
 
 
-def _reasons(flags: list[tuple[str, F.Column]]) -> F.Column:
+def reasons_of(flags: list[tuple[str, F.Column]]) -> F.Column:
     return F.filter(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in flags]), lambda x: x.isNotNull())
 
 
 def validated_rentals(src: RentalSource) -> DataFrame:
     """Rental rows with ``reasons``: the rules each row breaks (empty when clean)."""
-    r = _flag_orphans(
+    r = flag_orphans(
         src.rental,
         [
             ("inventory_id", src.inventory, "missing_inventory"),
@@ -202,7 +202,7 @@ def validated_rentals(src: RentalSource) -> DataFrame:
             ("staff_id", src.staff, "missing_staff"),
         ],
     )
-    reasons = _reasons(
+    reasons = reasons_of(
         [
             ("missing_inventory", F.col("missing_inventory")),
             ("missing_customer", F.col("missing_customer")),
@@ -216,7 +216,7 @@ def validated_rentals(src: RentalSource) -> DataFrame:
 def validated_payments(src: RentalSource) -> DataFrame:
     """Distinct payment rows with ``reasons``: the rules each row breaks (empty when clean)."""
     lo, hi = (dates.ts_literal(t) for t in PAYMENT_SPAN)
-    p = _flag_orphans(
+    p = flag_orphans(
         distinct_payments(src.payment),
         [
             ("rental_id", src.rental, "missing_rental"),
@@ -224,7 +224,7 @@ def validated_payments(src: RentalSource) -> DataFrame:
             ("staff_id", src.staff, "missing_staff"),
         ],
     )
-    reasons = _reasons(
+    reasons = reasons_of(
         [
             ("missing_rental", F.col("missing_rental")),
             ("missing_customer", F.col("missing_customer")),
