@@ -21,6 +21,7 @@ from reelhouse.plans import analytics, builds, inserts, maintenance, phrases, pl
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
+from reelhouse.streaming import overdue
 from reelhouse.streaming import payments as payment_streams
 from reelhouse.streaming import rentals as rental_streams
 
@@ -398,6 +399,19 @@ def stream_rental_updates(spark, source_dir, target=None, checkpoint=None, files
     return rental_streams.read_state(src.spark, state)
 
 
+def stream_overdue_alerts(spark, source_dir, changes, target=None, checkpoint=None, files_per_batch=None):
+    """``changes`` names the files of rental versions, which arrive in order of ``last_update``."""
+    src = _src(spark, source_dir)
+    base = _target(spark, "stream_overdue_alerts", target)
+    # Written once, so that micro-batches do not repeat the join behind it.
+    lookup = f"{_target(spark, 'stream_overdue_alerts', None)}/periods"
+    overdue.rental_periods(src).write.parquet(lookup)
+    overdue.raise_overdue_alerts(
+        spark, changes, spark.read.parquet(lookup), f"{base}/alerts", checkpoint or f"{base}/_checkpoint", files_per_batch
+    )
+    return overdue.read_alerts(spark, f"{base}/alerts")
+
+
 # -------------------------------------------- jobs over derived stand-ins
 
 def apply_defaults_to(spark, rows: DataFrame, now=NOW) -> DataFrame:
