@@ -21,7 +21,7 @@ from reelhouse.plans import analytics, builds, inserts, maintenance, phrases, pl
 from reelhouse.plans import sql_surface as sql_views
 from reelhouse.sources import extracts
 from reelhouse.sources.tables import RentalSource
-from reelhouse.streaming import overdue
+from reelhouse.streaming import overdue, payment_facts
 from reelhouse.streaming import payments as payment_streams
 from reelhouse.streaming import rentals as rental_streams
 
@@ -399,6 +399,18 @@ def stream_rental_updates(spark, source_dir, target=None, checkpoint=None, files
     return rental_streams.read_state(src.spark, state)
 
 
+def stream_fact_payment(
+    spark, source_dir, target=None, checkpoint=None, files_per_batch=None, max_gap=payment_facts.MONTH, delay=payment_facts.MONTH
+):
+    src = _src(spark, source_dir)
+    base = _target(spark, "stream_fact_payment", target)
+    payment_facts.stream_payment_facts(
+        spark, _stream_source(source_dir, "payment"), _stream_source(source_dir, "rental"), src.inventory, base,
+        checkpoint or f"{base}/_checkpoint", max_gap, delay, files_per_batch,
+    )
+    return payment_facts.payment_facts(spark, base)
+
+
 def stream_overdue_alerts(spark, source_dir, changes, target=None, checkpoint=None, files_per_batch=None):
     """``changes`` names the files of rental versions, which arrive in order of ``last_update``."""
     src = _src(spark, source_dir)

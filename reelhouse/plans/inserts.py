@@ -40,8 +40,8 @@ def checked_rentals(new: DataFrame, stored: DataFrame, src: RentalSource) -> Dat
     flagged = flag_orphans(new, refs)
     orphan = F.col("missing_inventory") | F.col("missing_customer") | F.col("missing_staff")
     first = flagged.where(~orphan).groupBy(*RENTAL_KEY).agg(F.min("rental_id").alias("_first"))
-    span = new.agg(F.min("rental_date").alias("low"), F.max("rental_date").alias("high")).first()
-    near = stored.where(F.col("rental_date").between(F.lit(span.low), F.lit(span.high))).select(*RENTAL_KEY)
+    span = new.agg(F.min(dates.micros("rental_date")).alias("low"), F.max(dates.micros("rental_date")).alias("high")).first()
+    near = stored.where(F.col("rental_date").between(F.timestamp_micros(F.lit(span.low)), F.timestamp_micros(F.lit(span.high)))).select(*RENTAL_KEY)
     held = near.join(bounded_broadcast(new.select(*RENTAL_KEY).distinct()), RENTAL_KEY, "left_semi").distinct()
     known = flagged.join(first, RENTAL_KEY, "left").join(held.withColumn("_held", F.lit(True)), RENTAL_KEY, "left")
     repeated = F.col("_held").isNotNull() | F.coalesce(F.col("rental_id") > F.col("_first"), F.lit(False))
