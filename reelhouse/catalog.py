@@ -474,6 +474,10 @@ def copy_transfers(spark, source_dir):
     return planning.copy_transfers(_src(spark, source_dir))
 
 
+def rental_forecast(spark, source_dir, as_of=LEARN_UNTIL.date(), days=28):
+    return planning.rental_forecast(_src(spark, source_dir), as_of, days)
+
+
 def film_recommendations(spark, source_dir, as_of=LEARN_UNTIL, k=10):
     return recommendations.film_recommendations(_src(spark, source_dir), as_of, k)
 

@@ -26,6 +26,7 @@ from reelhouse.sources.tables import RentalSource
 
 # Outputs written at the same time; each is its own Spark job sharing the cluster.
 CONCURRENT_WRITES = 8
+SALES_BY_CATEGORY = "category string, total_sales decimal(15,2)"
 
 
 def in_parallel(jobs: dict[str, callable], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
@@ -141,21 +142,33 @@ def dedupe_payments(src: RentalSource, target: str) -> DataFrame:
     return src.spark.read.parquet(target)
 
 
+def _refreshes(spark: SparkSession, snapshot: str) -> list[str]:
+    """The folders of all refreshes that are stored completely, in order."""
+    names = [n for n in entries(spark, snapshot) if n.startswith("refresh_")]
+    return [n for n in names if versioned.written(spark, f"{snapshot}/{n}")]
+
+
+def read_rental_by_category(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What the stored sales-by-category snapshot holds now."""
+    held = spark.read.schema(SALES_BY_CATEGORY).parquet(f"{snapshot}/{_refreshes(spark, snapshot)[-1]}")
+    return held.orderBy(F.desc("total_sales"), F.asc("category"))
+
+
 def refresh_rental_by_category(src: RentalSource, snapshot: str) -> DataFrame:
     """Replace the stored sales-by-category snapshot and return its new contents.
 
-    The snapshot is created empty when missing.  The refresh is computed to a
-    staging folder first, so the old contents stay readable until it succeeds.
+    Each refresh writes a folder of its own, and readers take the latest complete one.
+    A refresh cut short therefore leaves the contents before it.
     """
-    spark = src.spark
-    schema = "category string, total_sales decimal(15,2)"
+    spark, snapshot = src.spark, snapshot.rstrip("/")
+    overwrite = lambda rows: rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if not versioned.written(spark, snapshot):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(snapshot)
-    fresh = reports.sales_by_film_category(src)
-    staging = snapshot.rstrip("/") + "__staging"
-    fresh.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot).orderBy(F.desc("total_sales"), F.asc("category"))
+        # Marks the snapshot, so that its refreshes can be listed.
+        overwrite(spark.createDataFrame([], SALES_BY_CATEGORY)).parquet(snapshot)
+    done = _refreshes(spark, snapshot)
+    number = int(done[-1].removeprefix("refresh_")) + 1 if done else 1
+    overwrite(reports.sales_by_film_category(src)).parquet(f"{snapshot}/refresh_{number:08d}")
+    return read_rental_by_category(spark, snapshot)
 
 
 def write_upserted_rentals(src: RentalSource, target: str, now: dt.datetime) -> DataFrame:

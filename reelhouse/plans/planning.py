@@ -170,3 +170,26 @@ def copy_transfers(src: RentalSource) -> DataFrame:
     copies = stock.where("in_stock").withColumn("place", F.row_number().over(on_shelf) - 1).where("place > 0")
     numbered = copies.join(giving, ["film_id", "store_id"]).withColumn("number", F.col("before") + F.col("place"))
     return numbered.join(needing, ["film_id", "number"]).select("inventory_id", "film_id", F.col("store_id").alias("from_store_id"), "to_store_id")
+
+
+def rental_forecast(src: RentalSource, as_of: dt.date, days: int = 28, weeks: int = 8) -> DataFrame:
+    """Expected rentals of each store on `as_of` and the days after it.
+
+    A store's own daily average over the last `weeks` weeks is spread over the week as the
+    whole chain's rentals are, which steadies the weekdays of small stores.  Days without
+    recorded rentals count as none; a store without any in these weeks expects none.
+    """
+    since, until = (dates.ts_literal(dt.datetime.combine(d, dt.time())) for d in (as_of - dt.timedelta(weeks=weeks), as_of))
+    past = src.rental.where((F.col("rental_date") >= since) & (F.col("rental_date") < until))
+    per_copy = past.groupBy("inventory_id", F.weekday("rental_date").alias("weekday")).agg(F.count("*").alias("n"))
+    copies = src.inventory.select("inventory_id", "store_id")
+    known = copies.join(per_copy, "inventory_id").groupBy("store_id", "weekday").agg(F.sum("n").alias("n"))
+    stores = copies.select("store_id").distinct().join(known.groupBy("store_id").agg(F.sum("n").alias("own")), "store_id", "left")
+    by_weekday = known.groupBy("weekday").agg(F.sum("n").alias("n"))
+    # One row per weekday, so the window holds seven rows.
+    shares = by_weekday.select("weekday", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    coming = F.explode(F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=days - 1)))).alias("day")
+    expected = F.coalesce(F.col("own") * F.col("share") / F.lit(weeks), F.lit(0.0))
+    return stores.select("store_id", "own", coming).withColumn("weekday", F.weekday("day")).join(shares, "weekday", "left").select(
+        "store_id", "day", expected.alias("expected_rentals")
+    )

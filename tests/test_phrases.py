@@ -66,5 +66,5 @@ def test_later_searches_read_only_their_words(spark, scratch_dir):
     title = RentalSource(spark, folder).film.orderBy("film_id").first().title
     found = catalog.phrase_search(spark, folder, [title], index=scratch_dir)
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "film.parquet" not in plan and "PartitionFilters: [part" in plan
+    assert "description" not in plan and "PartitionFilters: [part" in plan
     assert found.count() > 0

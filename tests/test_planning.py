@@ -156,6 +156,20 @@ def test_recommended_films_are_rented_later(spark, scale):
     assert 2 * hits >= sum(pair in after for pair in plain)
 
 
+@pytest.mark.parametrize("scale", FOLDERS)
+def test_forecast_beats_last_week_repeated(spark, scale):
+    src, as_of = RentalSource(spark, data_dir(scale)), dt.date(2022, 7, 1)
+    store = {c.inventory_id: c.store_id for c in src.inventory.collect()}
+    took_place = Counter((store[r.inventory_id], r.rental_date.date()) for r in src.rental.collect() if r.inventory_id in store)
+    rows = catalog.rental_forecast(spark, data_dir(scale)).collect()
+    days = [as_of + dt.timedelta(days=i) for i in range(28)]
+    assert sorted((r.store_id, r.day) for r in rows) == [(s, d) for s in sorted(set(store.values())) for d in days]
+    assert all(r.expected_rentals >= 0 for r in rows)
+    last_week = lambda r: took_place[r.store_id, r.day - dt.timedelta(days=7 * ((r.day - as_of).days // 7 + 1))]
+    error = lambda guess: sum((guess(r) - took_place[r.store_id, r.day]) ** 2 for r in rows)
+    assert error(lambda r: r.expected_rentals) <= 0.75 * error(last_week)
+
+
 @pytest.mark.parametrize("scale", FOLDERS)
 def test_profiles_count_every_column(spark, scale):
     folder = data_dir(scale)

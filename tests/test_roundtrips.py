@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from reelhouse import catalog
+from reelhouse.plans import builds
 from reelhouse.schema import table
 from reelhouse.sources import extracts, writers
 from reelhouse.sources.tables import RentalSource
@@ -140,6 +141,17 @@ def test_refresh_replaces_snapshot(spark):
     assert first == second == bag(catalog.sales_by_film_category(spark, folder))
 
 
+def test_interrupted_refresh_leaves_the_snapshot_before_it(spark, tmp_path):
+    folder, snap = data_dir("sf0.001"), str(tmp_path / "snapshot")
+    before = bag(catalog.refresh_rental_by_category(spark, folder, snapshot=snap))
+    # A folder without its mark of success, as a job that was ended leaves it.
+    cut_short = tmp_path / "snapshot" / "refresh_00000002"
+    cut_short.mkdir()
+    (cut_short / "part-0.parquet").write_bytes(b"PAR1")
+    assert bag(builds.read_rental_by_category(spark, snap)) == before
+    assert bag(catalog.refresh_rental_by_category(spark, folder, snapshot=snap)) == before
+
+
 def test_scan_tsv_names_columns_by_position_and_keeps_a_subset(spark):
     folder = data_dir("sf0.001")
     target = tempfile.mkdtemp(prefix="reelhouse-scan-")

@@ -40,6 +40,20 @@ def test_sql_functions_match_routines(spark, chain):
     assert spark.sql("SELECT count(*) FROM film_list").first()[0] == catalog.film_list(spark, chain).count()
 
 
+def test_one_balance_reads_one_customer(spark, chain):
+    catalog.sql_surface(spark, chain)
+    shown = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "2000")
+    try:
+        balance = spark.sql("SELECT * FROM customer_balance(1, TIMESTAMP'2022-08-01 00:00:00')")
+        plan = balance._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    scans = [line for line in plan.splitlines() if "payment.parquet" in line]
+    assert scans and all("EqualTo(customer_id,1)" in line for line in scans)
+
+
 def _bucket_files(path):
     out = {}
     for d in sorted(os.listdir(path)):
