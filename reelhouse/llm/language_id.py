@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from reelhouse.llm.batches import map_texts
 from reelhouse.llm.samples import LONGEST_TEXT, labelled_texts
 
-# Letters of one word; longer runs, as in scripts without blanks, are scored in parts.
-WORD = regex.compile(r"\p{L}{1,20}")
+WORD = regex.compile(r"\p{L}+")
 WORD_START = "▁"
-LONGEST_PIECE = 10
-REMEMBERED = 400_000
+# Letters of the words whose scores a task keeps.
+REMEMBERED = 4_000_000
 SMOOTHING = 0.05
 UNDETERMINED = "und"
 
@@ -34,6 +33,7 @@ class LanguageModels:
     def __init__(self, pieces: dict[str, int], languages: list[str], chances: np.ndarray):
         self.pieces, self.languages, self.chances = pieces, languages, chances
         self.rows: dict[str, int] = {}
+        self.letters = 0
         self.scores = np.zeros((0, len(languages)), np.float32)
 
     def __getstate__(self):
@@ -46,17 +46,18 @@ class LanguageModels:
         """Log probability of each word in each language."""
         made = np.zeros((len(words), len(self.languages)), np.float32)
         for places, ids in lattices(self.pieces, words):
-            made[places] = np.log(forward(self.chances, ids)[-1] + 1e-300)
+            made[places] = forward(self.chances, ids)[-1]
         return made
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log probabilities and number of words of each text."""
         words = [WORD.findall(t.lower()) for t in texts]
-        if len(self.rows) > REMEMBERED:
-            self.rows, self.scores = {}, self.scores[:0]
+        if self.letters > REMEMBERED:
+            self.rows, self.scores, self.letters = {}, self.scores[:0], 0
         new = [*({w for ws in words for w in ws} - self.rows.keys())]
         self.scores = np.concatenate([self.scores, self.word_scores(new)])
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.letters += sum(map(len, new))
         sums = [self.scores[[*map(self.rows.__getitem__, ws)]].sum(0, dtype=float) for ws in words if ws]
         counts = np.array([len(ws) for ws in words])
         totals = np.zeros((len(texts), len(self.languages)))
@@ -74,24 +75,30 @@ def lattices(pieces: dict[str, int], words: list[str]):
     by_length: dict[int, list[int]] = {}
     for i, w in enumerate(words):
         by_length.setdefault(len(w) + 1, []).append(i)
-    unknown, none = len(pieces), len(pieces) + 1
+    unknown, none, longest = len(pieces), len(pieces) + 1, max(map(len, pieces))
     for size, places in by_length.items():
-        ids = np.full((len(places), size + 1, LONGEST_PIECE + 1), none, np.int32)
+        ids = np.full((len(places), size + 1, longest + 1), none, np.int32)
         marked = [WORD_START + words[i] for i in places]
         for end in range(1, size + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, longest) + 1):
                 other = unknown if length == 1 else none
                 ids[:, end, length] = [pieces.get(w[end - length : end], other) for w in marked]
         yield places, ids
 
 
 def forward(chances: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations up to each place: (place, word, language)."""
-    reached = np.zeros((ids.shape[1], ids.shape[0], chances.shape[1]))
-    reached[0] = 1.0
-    for end in range(1, ids.shape[1]):
-        for length in range(1, min(end, LONGEST_PIECE) + 1):
-            reached[end] += reached[end - length] * chances[ids[:, end, length]]
+    """Log of the summed probability of all segmentations up to each place: (place, word, language).
+
+    Each place is computed relative to the one before it, so that no word is too long.
+    """
+    _, places, lengths = ids.shape
+    reached = np.zeros((places, ids.shape[0], chances.shape[1]))
+    # The places before this one, the nearest first, as multiples of the nearest.
+    recent = [np.ones_like(reached[0])]
+    for end in range(1, places):
+        step = sum(before * chances[ids[:, end, length]] for length, before in enumerate(recent, 1))
+        reached[end] = reached[end - 1] + np.log(step)
+        recent = [recent[0], *(before / step for before in recent[: lengths - 2])]
     return reached
 
 
@@ -112,13 +119,14 @@ def fit(pieces: dict[str, int], sample: list[tuple[str, str]], rounds: int = 3)
         for places, ids in held:
             ahead = forward(chances, ids)
             last = ids.shape[1] - 1
-            behind = np.zeros_like(ahead)
-            behind[last] = weights[places] / np.maximum(ahead[last], 1e-300)
+            # How often a piece is expected to end at each place.
+            ends = np.zeros_like(ahead)
+            ends[last] = weights[places]
             for end in range(last, 0, -1):
-                for length in range(1, min(end, LONGEST_PIECE) + 1):
-                    used = chances[ids[:, end, length]] * behind[end]
-                    np.add.at(expected, ids[:, end, length], used * ahead[end - length])
-                    behind[end - length] += used
+                for length in range(1, min(end, ids.shape[2] - 1) + 1):
+                    share = np.exp(ahead[end - length] - ahead[end]) * chances[ids[:, end, length]]
+                    np.add.at(expected, ids[:, end, length], ends[end] * share)
+                    ends[end - length] += ends[end] * share
         expected[:-1] += SMOOTHING
         expected[-1] = 0
         chances = expected / expected.sum(0)
@@ -129,7 +137,7 @@ def read_pieces(path: str) -> dict[str, int]:
     """The lower-case letter pieces of a SentencePiece model, numbered."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    fit_for = (p for p in texts if len(p) <= LONGEST_PIECE and p.lower() == p and p.removeprefix(WORD_START).isalpha())
+    fit_for = (p for p in texts if p.lower() == p and p.removeprefix(WORD_START).isalpha())
     return {p: i for i, p in enumerate(dict.fromkeys([*fit_for, WORD_START]))}
 
 
@@ -146,6 +154,7 @@ def identify_languages(
 
     `labels` holds ids and `label`, the known languages to learn from; at most
     `per_language` texts of each, of up to `longest` characters, are used.  Returns the id, `lang_pred` and `score`.
+    Of languages that are equally likely, the first by name counts.
     A text that is null or has no letter gets 'und' with score 0, and so does every
     text if nothing is labelled.
     """

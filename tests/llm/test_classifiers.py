@@ -121,4 +121,37 @@ def test_forward_sums_all_segmentations():
     pieces = {"▁a": 0, "b": 1, "▁ab": 2, "▁": 3, "a": 4}
     chances = np.array([[0.2], [0.3], [0.1], [0.05], [0.15], [0.01], [0.0]])
     ((_, ids),) = language_id.lattices(pieces, ["ab"])
-    assert language_id.forward(chances, ids)[-1][0, 0] == pytest.approx(0.1 + 0.2 * 0.3 + 0.05 * 0.15 * 0.3)
+    assert np.exp(language_id.forward(chances, ids)[-1][0, 0]) == pytest.approx(0.1 + 0.2 * 0.3 + 0.05 * 0.15 * 0.3)
+
+
+def test_long_words_and_pieces_are_summed_whole():
+    import numpy as np
+
+    word = "abcabcabcabcabcabcabcabca"
+    pieces = {p: i for i, p in enumerate(["▁", "a", "b", "c", "ab", "bca", "abcabcabcabc", "▁abc"])}
+    chances = np.random.default_rng(5).uniform(0.01, 0.2, (len(pieces) + 2, 2))
+    chances[-1] = 0
+
+    def every_way(text):
+        """The probability of a text, by trying every first piece."""
+        if text not in known:
+            known[text] = sum(chances[i] * every_way(text[len(p):]) for p, i in pieces.items() if text.startswith(p))
+        return known[text]
+
+    known = {"": np.ones(2)}
+    models = language_id.LanguageModels(pieces, ["xx", "yy"], chances)
+    assert len(word) == 25
+    assert models.word_scores([word])[0] == pytest.approx(np.log(every_way("▁" + word)), rel=1e-5)
+    # Floating-point numbers end at about exp(-745).
+    (long,) = models.word_scores([word * 400])
+    assert np.isfinite(long).all() and (long < -745).all()
+
+
+def test_fitting_counts_pieces_by_their_share():
+    # One round of fitting from even chances: "ab" is "▁ a b", "▁ ab" or "▁ab", by hand.
+    pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁ab": 4}
+    model = language_id.fit(pieces, [("ab", "xx")] * 3, rounds=1)
+    even = 1 / 7
+    ways = {(0, 1, 2): even**3, (0, 3): even**2, (4,): even}
+    counts = [language_id.SMOOTHING + 3 * sum(w for ids, w in ways.items() if i in ids) / sum(ways.values()) for i in range(6)]
+    assert model.chances[:6, 0] == pytest.approx([c / sum(counts) for c in counts])
