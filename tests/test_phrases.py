@@ -68,3 +68,27 @@ def test_later_searches_read_only_their_words(spark, scratch_dir):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "PartitionFilters: [part" in plan
     assert found.count() > 0
+
+
+def most_rows(plan):
+    """The most rows that any step of an executed plan gave out."""
+    inner = [getattr(plan, name)() for name in ("executedPlan", "plan") if plan.getClass().getSimpleName() in STAGES[name]]
+    below = inner or [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().get("numOutputRows")
+    return max([own.get().value() if own.isDefined() else 0, *map(most_rows, below)])
+
+
+STAGES = {"executedPlan": {"AdaptiveSparkPlanExec"}, "plan": {"ShuffleQueryStageExec", "BroadcastQueryStageExec"}}
+
+
+def test_phrases_that_share_words_do_not_multiply(spark, scratch_dir):
+    # Every title of three out of eight words made up for the test.
+    titles = [f"w{a} w{b} w{c}" for a in range(8) for b in range(8) for c in range(8)]
+
+    class Films:
+        def __init__(self):
+            self.spark, self.film = spark, spark.createDataFrame([(i, t, None) for i, t in enumerate(titles)], "film_id long, title string, description string")
+
+    found = phrases.phrase_search(Films(), scratch_dir)
+    assert sorted((r.phrase, r.film_id, r.positions) for r in found.collect()) == sorted((t, i, [1]) for i, t in enumerate(titles))
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(titles)
