@@ -1,30 +1,24 @@
 """Alerts for copies that are due and not returned, raised while rental changes stream in.
 
-The clock is the latest ``last_update`` seen.  For each rental the stream remembers the
-version that holds and sets a timer for its due date.  A return clears both; an alert
-leaves only the mark that it was raised.  State and timers live in the checkpoint, and
-the alerts are written by the file sink, so a restart neither loses nor repeats any.
+The clock is the latest ``last_update`` seen.  Between micro-batches the stream keeps the
+open versions that hold and are not yet due, in two folders that take turns.  Alerts are
+written in a folder for each micro-batch, so one that is run again after a crash finds
+what it started from and replaces its own alerts: none is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.functions import dates
+from reelhouse.operators.versioned import written
 from reelhouse.schema import table
 from reelhouse.sources.tables import RentalSource
 from reelhouse.streaming.payments import AVAILABLE_NOW, finish
 
-# Times are microseconds since 1970 inside the stream.
-ALERT = "rental_id bigint, inventory_id bigint, customer_id bigint, due bigint, raised bigint"
-# The version that holds, while it is open and may fall due; all null once the alert is out.
-HELD = "inventory_id bigint, customer_id bigint, due bigint"
-ALERTED = (None, None, None)
+# The versions that hold, are open and may fall due; times are microseconds since 1970.
+HELD = "rental_id bigint, inventory_id bigint, customer_id bigint, due bigint, at bigint"
 ALERTS = "rental_id bigint, inventory_id bigint, customer_id bigint, due_date timestamp, raised_at timestamp"
 
 
@@ -35,53 +29,35 @@ def rental_periods(src: RentalSource) -> DataFrame:
     ).select("inventory_id", "rental_duration")
 
 
-def watch_rental(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one rental through its new versions, or through the timer of its due date."""
-    held = tuple(state.get) if state.exists else None
-    alert = None
-    if state.hasTimedOut:
-        alert = (*held, held[2])
-    elif held != ALERTED:
-        versions = sorted(row for part in changes for row in part[["at", "inventory_id", "customer_id", "due", "open"]].itertuples(index=False, name=None))
-        for at, inventory_id, customer_id, due, is_open in versions:
-            if held and held[2] < at:
-                alert = (*held, held[2])
-                break
-            held = (int(inventory_id), int(customer_id), int(due)) if is_open else None
-            if held and held[2] <= at:
-                alert = (*held, at)
-                break
-    if alert:
-        state.update(ALERTED)
-        yield pd.DataFrame([(key[0], *alert)], columns=["rental_id", "inventory_id", "customer_id", "due", "raised"])
-    elif held is None:
-        if state.exists:
-            state.remove()
-    elif held != ALERTED:
-        state.update(held)
-        # The first whole millisecond at which the copy is due.
-        state.setTimeoutTimestamp(max(-(-held[2] // 1000), state.getCurrentWatermarkMs() + 1))
-
-
-def alerts_of(changes: DataFrame, periods: DataFrame) -> DataFrame:
-    """The stream of alerts from a stream of rental versions.
-
-    Versions without a known rental period never fall due, but end the one before them.
+def follow(held: DataFrame, versions: DataFrame, clock: int | None) -> DataFrame:
+    """What becomes of each rental as its new versions arrive and the clock moves on.
+
+    One row per rental that is overdue, with `raised`, the first such moment, or that is
+    open and may fall due, with `raised` null.  `held` are the open versions of before.
     """
-    due = dates.micros("rental_date") + F.col("rental_duration").cast("long") * F.lit(dates.MICROS_PER_DAY)
-    # A timer fires once the watermark is past it, and rows up to the watermark are late.
-    # Two milliseconds on the clock and one of delay let a timer fire at its very time,
-    # and keep rows that share the clock's last millisecond.
-    versions = changes.join(periods, "inventory_id", "left").select(
-        "rental_id", "inventory_id", "customer_id", dates.micros("last_update").alias("at"),
-        F.coalesce(due, F.lit(0)).alias("due"), (F.col("return_date").isNull() & due.isNotNull()).alias("open"),
-        (F.col("last_update") + F.expr("INTERVAL 2 MILLISECONDS")).alias("clock"),
+    in_time = Window.partitionBy("rental_id").orderBy("at", "inventory_id", "customer_id", "due")
+    after = F.lead("at").over(in_time)
+    raised = F.greatest("due", "at")
+    overdue = F.when(F.col("after").isNull(), raised <= F.lit(clock).cast("bigint")).otherwise(raised < F.col("after"))
+    version = F.struct(raised.alias("raised"), "inventory_id", "customer_id", "due", "at")
+    followed = held.unionByName(versions).withColumn("after", after).where("due is not null").groupBy("rental_id").agg(
+        F.min(F.when(overdue, version)).alias("alert"), F.max(F.when(F.col("after").isNull(), version)).alias("last")
     )
-    return versions.withWatermark("clock", "1 millisecond").groupBy("rental_id").applyInPandasWithState(
-        watch_rental, ALERT, HELD, "append", GroupStateTimeout.EventTimeTimeout
-    ).select(
-        "rental_id", "inventory_id", "customer_id",
-        F.timestamp_micros("due").alias("due_date"), F.timestamp_micros("raised").alias("raised_at"),
+    kept = F.coalesce("alert", "last")
+    return followed.where(kept.isNotNull()).select(
+        "rental_id", *[kept[c].alias(c) for c in ("inventory_id", "customer_id", "due", "at")], F.col("alert.raised").alias("raised")
+    )
+
+
+def versions_of(changes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rental versions with the time at which they fall due, null for those that never do.
+
+    Versions that are returned or without a known rental period never fall due, but end the
+    one before them.
+    """
+    due = dates.micros("rental_date") + F.col("rental_duration").cast("long") * F.lit(dates.MICROS_PER_DAY)
+    return changes.join(periods, "inventory_id", "left").select(
+        "rental_id", "inventory_id", "customer_id", F.when(F.col("return_date").isNull(), due).alias("due"), dates.micros("last_update").alias("at")
     )
 
 
@@ -97,20 +73,40 @@ def raise_overdue_alerts(
     """Write an alert to `target` for each rental, once, when the clock reaches its due date.
 
     Rental versions must arrive in order of ``last_update``, those of one moment together,
-    and one for each rental and moment.  A rental that is due within the clock's last
-    millisecond is reported as soon as the clock has passed it.
+    and one for each rental and moment.
     """
+    target = target.rstrip("/")
+    held_after = lambda batch_id: f"{target}__held/{batch_id % 2}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        clock = batch.agg(F.max(dates.micros("last_update"))).first()[0]
+        held = session.read.schema(HELD).parquet(held_after(batch_id - 1)) if batch_id else session.createDataFrame([], HELD)
+        # A batch that is run again must not see the alerts of its first run.
+        before = session.read.schema(f"{ALERTS}, batch bigint").parquet(target).where(F.col("batch") < batch_id)
+        before = before.select(F.col("rental_id").alias("_alerted"))
+        now = follow(held, versions_of(batch, periods), clock)
+        now = now.join(before, F.col("rental_id").eqNullSafe(F.col("_alerted")), "left_anti").persist()
+        alerts = now.where("raised is not null").select(
+            "rental_id", "inventory_id", "customer_id",
+            F.timestamp_micros("due").alias("due_date"), F.timestamp_micros("raised").alias("raised_at"),
+        )
+        alerts.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        now.where("raised is null").drop("raised").write.mode("overwrite").parquet(held_after(batch_id))
+        now.unpersist()
+
+    if not written(spark, f"{target}/batch=-1"):
+        spark.createDataFrame([], ALERTS).write.mode("overwrite").parquet(f"{target}/batch=-1")
     reader = spark.readStream.schema(table("rental").struct)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        alerts_of(reader.parquet(source), periods)
-        .writeStream.format("parquet").outputMode("append")
-        .option("path", target).option("checkpointLocation", checkpoint)
+        reader.parquet(source).writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger).start()
     )
     return finish(query, trigger)
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(target)
+    return spark.read.schema(ALERTS).parquet(target).drop("batch")

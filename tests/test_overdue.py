@@ -10,6 +10,7 @@ import pytest
 from reelhouse import catalog
 from reelhouse.schema import table
 from reelhouse.sources.tables import RentalSource
+from reelhouse.streaming import overdue
 from tests.builders import small_chain, ts
 from tests.conftest import data_dir
 
@@ -74,3 +75,13 @@ def test_each_case_of_return_and_reopening(spark, tmp_path, scratch_dir):
         seen.append(sorted((r.rental_id, r.customer_id, r.raised_at.day) for r in alerts.collect()))
     first = [(1, 1, 4), (6, 1, 4), (7, 1, 4)]
     assert seen == [[], [], first, sorted(first + [(2, 2, 7)]), sorted(first + [(2, 2, 7)])]
+
+
+def test_rentals_are_followed_in_bulk(spark):
+    hour = 3_600_000_000
+    held = spark.createDataFrame([(1, 1, 1, 5 * hour, hour), (2, 2, 2, 9 * hour, hour), (3, 3, 3, 5 * hour, hour)], overdue.HELD)
+    versions = spark.createDataFrame([(3, 3, 3, None, 4 * hour), (4, 4, 4, 2 * hour, 6 * hour)], overdue.HELD)
+    now = overdue.follow(held, versions, 6 * hour)
+    assert {(r.rental_id, r.raised) for r in now.collect()} == {(1, 5 * hour), (2, None), (4, 6 * hour)}
+    plan = now._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
