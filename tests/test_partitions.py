@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 
 from reelhouse import catalog
-from reelhouse.plans import recommendations
+from reelhouse.operators import partitions
+from reelhouse.plans import recommendations, references
 from tests.builders import small_chain
 
 
 def dealt(df) -> set[tuple[str, int]]:
-    """The columns that rows are dealt by, with the number of partitions."""
+    """The first column that rows are dealt by in each shuffle, with the number of partitions."""
     plan = df._jdf.queryExecution().executedPlan().toString()
-    return {(column, int(n)) for column, n in re.findall(r"hashpartitioning\((\w+)#\d+L?, (\d+)\)", plan)}
+    return {(column, int(n)) for column, n in re.findall(r"hashpartitioning\((\w+)#.*?, (\d+)\)", plan)}
 
 
 def test_recommendations_deal_rentals_by_their_number(spark, scratch_dir, monkeypatch):
@@ -20,3 +21,19 @@ def test_recommendations_deal_rentals_by_their_number(spark, scratch_dir, monkey
     offers = catalog.film_recommendations(spark, small_chain(spark, scratch_dir))
     assert {("film_id", 6), ("customer_id", 6)} <= dealt(offers)
     assert offers.count() > 0
+
+
+def test_deletes_deal_rows_by_their_number(spark, scratch_dir, monkeypatch):
+    """6 payments, 6 rentals, 4 customers and 7 addresses get 23 partitions; the session's settings stay."""
+    seen, saver, before = set(), references._saver, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def watched(*args):
+        save = saver(*args)
+        return lambda rows: seen.update(n for _, n in dealt(rows)) or save(rows)
+
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(references, "_saver", watched)
+    catalog.purge_closed_activity(spark, small_chain(spark, scratch_dir), target=f"{scratch_dir}/left")
+    assert seen == {23}
+    assert dealt(spark.range(9).selectExpr("id % 3 AS third").groupBy("third").count()) == {("third", 4)}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
