@@ -23,6 +23,7 @@ from reelhouse.functions.money import LATE_FEE_PER_DAY, whole_days
 from reelhouse.functions.text import STOP_WORDS, full_name, tokens
 from reelhouse.operators.dedupe import distinct_payments
 from reelhouse.operators.intervals import union_length_sliced
+from reelhouse.operators.partitions import tasks_for
 from reelhouse.operators.stock import open_rentals, with_in_stock
 from reelhouse.plans import reports, routines
 from reelhouse.plans.warehouse import CALENDAR_END, CALENDAR_START, dates_between
@@ -260,6 +261,7 @@ def monthly_sales_by_category(src: RentalSource) -> DataFrame:
     )
     per_film_month = (
         per_rental_month.join(src.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
+        .repartition(tasks_for(src.payment), "inventory_id")
         .join(src.inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
         .groupBy("film_id", "month")
         .agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))

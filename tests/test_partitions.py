@@ -23,6 +23,15 @@ def test_recommendations_deal_rentals_by_their_number(spark, scratch_dir, monkey
     assert offers.count() > 0
 
 
+def test_monthly_sales_deal_payments_by_their_number(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    sales = catalog.monthly_sales_by_category(spark, small_chain(spark, scratch_dir))
+    assert {("rental_id", 6), ("inventory_id", 6)} <= dealt(sales)
+    assert {(r.category, str(r.month), r.payments) for r in sales.collect()} == {
+        ("Heist", "2022-03-01", 1), ("Noir", "2022-03-01", 1), ("Heist", "2022-04-01", 1), ("Noir", "2022-04-01", 3),
+    }
+
+
 def test_deletes_deal_rows_by_their_number(spark, scratch_dir, monkeypatch):
     """6 payments, 6 rentals, 4 customers and 7 addresses get 23 partitions; the session's settings stay."""
     seen, saver, before = set(), references._saver, spark.conf.get("spark.sql.files.maxPartitionBytes")
