@@ -7,6 +7,7 @@ import re
 from reelhouse import catalog
 from reelhouse.operators import partitions
 from reelhouse.plans import recommendations, references
+from reelhouse.sources.tables import RentalSource
 from tests.builders import small_chain
 
 
@@ -32,6 +33,24 @@ def test_monthly_sales_deal_payments_by_their_number(spark, scratch_dir, monkeyp
     }
 
 
+def test_key_changes_deal_rows_by_id_alone(spark, scratch_dir, monkeypatch):
+    """Names of tables and columns do not travel with every reference."""
+    seen, saver = set(), references._saver
+
+    def watched(*args):
+        save = saver(*args)
+        return lambda rows: seen.update(column for column, _ in dealt(rows)) or save(rows)
+
+    monkeypatch.setattr(references, "_saver", watched)
+    src = RentalSource(spark, small_chain(spark, scratch_dir))
+    tables = {n: src[n] for n in ("film", "inventory", "rental")}
+    changes = spark.createDataFrame([("film", 1, 100), ("inventory", 1, 50)], "table_name string, old long, new long")
+    deletes = spark.createDataFrame([("film", 77)], "table_name string, row_id long")
+    report = references.plan_changes(tables, changes, deletes)[2]
+    assert {"id", "new"} <= seen <= {"id", "new", "_id", "_gone"}
+    assert {(r.parent, r.key, r.action) for r in report.collect()} == {("film", 1, "moved"), ("inventory", 1, "moved"), ("film", 77, "deleted")}
+
+
 def test_deletes_deal_rows_by_their_number(spark, scratch_dir, monkeypatch):
     """6 payments, 6 rentals, 4 customers and 7 addresses get 23 partitions; the session's settings stay."""
     seen, saver, before = set(), references._saver, spark.conf.get("spark.sql.files.maxPartitionBytes")
